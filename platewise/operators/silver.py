@@ -134,14 +134,27 @@ class Silver:
     """
 
     def __init__(self, exports: Exports, account_id: str = DEFAULT_ACCOUNT_ID, persist: bool = False,
-                 curated: DataFrame | None = None):
+                 curated: DataFrame | None = None, batch_keys: tuple[str, ...] = ()):
+        """``batch_keys`` names extra element columns (such as a batch date)
+        that split the newest-element choice: one newest element per order id
+        and batch key, for applying batches side by side."""
         self.exports = exports
         self.account_id = account_id
         self.persist = persist
         self._curated = curated
+        self.batch_keys = tuple(batch_keys)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist() if self.persist else df
+        if not self.persist:
+            return df
+        kept = df.persist()
+        self.__dict__.setdefault("_persisted", []).append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop every frame this build persisted."""
+        for df in self.__dict__.pop("_persisted", []):
+            df.unpersist()
 
     # ------------------------------------------------------------ catalogs
 
@@ -191,7 +204,7 @@ class Silver:
         if source not in cache:
             _, table, id_col, _ = next(s for s in V.ORDER_SOURCES if s[0] == source)
             df = self.exports[table].where(non_empty(F.col(id_col)))
-            cache[source] = newest_per_key(df, [id_col])
+            cache[source] = newest_per_key(df, [id_col, *self.batch_keys])
         return cache[source]
 
     def candidates(self, source: str) -> DataFrame:
@@ -219,8 +232,8 @@ class Silver:
                 "order_id": F.when(F.size(violations) == 0, order_key_id(F.col("source_name"), F.col("source_order_id"))),
             }
         )
-        cache[source] = out
-        return out
+        cache[source] = self._keep(out)
+        return cache[source]
 
     @cached_property
     def all_candidates(self) -> DataFrame:
@@ -292,6 +305,9 @@ class Silver:
                 "location_id",
                 F.col("name").alias("location_name"),
                 F.col("city").alias("location_city"),
+                "export_file",
+                "export_pos",
+                *[F.col("_e")[k].alias(k) for k in self.batch_keys],
             ).alias("_h"),
             "_e.*",
         )

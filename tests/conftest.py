@@ -15,7 +15,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from platewise.session import build_session  # noqa: E402
+build_session = __import__("platewise.session", fromlist=["build_session"]).build_session
 
 
 def data_dir(scale: str) -> str:
