@@ -386,8 +386,277 @@ BODIES: dict[str, str] = {
     "catalog_load": "SELECT * FROM catalog",
     "square_price_list": "SELECT * FROM prices",
 }
+BODIES.update({
+    "location_consistency": (
+        "SELECT x.site, count(*) AS n_vendors, count(DISTINCT l.city) AS n_cities, count(DISTINCT l.state) AS n_states, "
+        "count(DISTINCT l.country) AS n_countries, "
+        "count(DISTINCT l.city) <= 1 AND count(DISTINCT l.state) <= 1 AND count(DISTINCT l.country) <= 1 AS consistent "
+        "FROM site_crosswalk x JOIN locations l USING (source_name, source_location_id) GROUP BY 1"
+    ),
+    "schema_gate": (
+        "SELECT source_name, source_order_id, list_sort(list_filter([CASE WHEN location_id IS NULL THEN 'location_id' END, "
+        "CASE WHEN created_at IS NULL THEN 'created_at' END, "
+        "CASE WHEN source_name = 'square' AND closed_at IS NULL THEN 'closed_at' END, "
+        "CASE WHEN source_name IN ('square', 'doordash') AND raw_status IS NULL THEN 'status' END, "
+        "CASE WHEN source_name = 'doordash' AND subtotal IS NULL THEN 'subtotal' END, "
+        "CASE WHEN source_name = 'doordash' AND tax_amount IS NULL THEN 'tax_amount' END, "
+        "CASE WHEN source_name = 'doordash' AND total_amount IS NULL THEN 'total_amount' END, "
+        "CASE WHEN bad_lines THEN 'order_items' END], lambda v: v IS NOT NULL)) AS violations FROM all_h"
+    ),
+    "metadata_fields": (
+        "SELECT source_name, source_order_id, pickup_time, delivery_time, merchant_payout, contains_alcohol, is_catering, "
+        "entry_method, paid_date FROM silver_orders"
+    ),
+    "metadata_update": f"SELECT source_name, source_order_id, {_META_COLS} FROM silver_orders",
+    "share_of_total": (
+        "SELECT location_name, revenue, CAST(revenue AS DOUBLE) / sum(revenue) OVER () AS share, "
+        "CAST(CAST(round(CAST(revenue AS DOUBLE) / sum(revenue) OVER () * 100) AS BIGINT) AS VARCHAR) || '%' AS percent_label "
+        f"FROM (SELECT location_name, sum(total_amount) AS revenue {_COMPLETED} GROUP BY 1)"
+    ),
+    "kpi_change": (
+        "SELECT DATE '2025-04-01' AS period_start, cur AS value, prev AS previous_value, "
+        "CASE WHEN prev <> 0 THEN CAST(cur - prev AS DOUBLE) / prev * 100 END AS change_pct FROM ("
+        "SELECT coalesce(sum(total_amount) FILTER (WHERE created_at >= TIMESTAMP '2025-04-01' AND created_at < TIMESTAMP '2025-05-01'), 0) AS cur, "
+        "coalesce(sum(total_amount) FILTER (WHERE created_at >= TIMESTAMP '2025-03-01' AND created_at < TIMESTAMP '2025-04-01'), 0) AS prev "
+        f"{_COMPLETED})"
+    ),
+    "relative_periods": (
+        "SELECT source_name, source_order_id, "
+        "coalesce(created_at >= TIMESTAMP '2025-04-15' AND created_at < TIMESTAMP '2025-04-16', false) AS is_today, "
+        "coalesce(created_at >= TIMESTAMP '2025-04-14' AND created_at < TIMESTAMP '2025-04-15', false) AS is_yesterday, "
+        "coalesce(created_at >= TIMESTAMP '2025-04-14' AND created_at < TIMESTAMP '2025-04-21', false) AS is_this_week, "
+        "coalesce(created_at >= TIMESTAMP '2025-03-01' AND created_at < TIMESTAMP '2025-04-01', false) AS is_last_month "
+        "FROM gold_orders"
+    ),
+    "time_buckets": (
+        "SELECT source_name, source_order_id, CAST(created_at AS DATE) AS day, CAST(hour(created_at) AS INTEGER) AS hour FROM gold_orders"
+    ),
+    "local_hour_sales": (
+        "SELECT location_name, CAST(hour(timezone(CASE WHEN location_timezone IN (SELECT name FROM pg_timezone_names()) "
+        "AND location_timezone <> '' THEN location_timezone ELSE 'UTC' END, created_at AT TIME ZONE 'UTC')) AS INTEGER) AS local_hour, "
+        "count(*) AS orders, sum(total_amount) AS revenue FROM orders WHERE status = 'completed' GROUP BY 1, 2"
+    ),
+    "surrogate_keys": (
+        "SELECT 'location' AS entity, source_name, source_location_id AS source_id, CAST(NULL AS INTEGER) AS line_pos, "
+        "location_id AS surrogate_id FROM locations UNION ALL "
+        "SELECT 'order', source_name, source_order_id, NULL, order_id FROM orders UNION ALL "
+        "SELECT 'order_item', source_name, source_order_id, line_pos, order_item_id FROM order_items"
+    ),
+    "square_unit_price": (
+        "SELECT s.source_order_id, s.line_uid, s.quantity, s.total_price, "
+        "CAST(coalesce(nullif(p.price, 0), CASE WHEN s.quantity <> 0 THEN floor(s.total_price / s.quantity) END, 0) AS BIGINT) AS unit_price "
+        "FROM (SELECT x.id AS source_order_id, x.l.uid AS line_uid, x.l.catalog_object_id AS key, "
+        "CAST(trim(x.l.quantity, ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT) AS quantity, "
+        "CAST(coalesce(x.l.gross_sales_money.amount, 0) AS BIGINT) AS total_price "
+        "FROM (SELECT id, unnest(line_items) AS l FROM sq_new) x "
+        "WHERE x.l.quantity IS NOT NULL AND regexp_full_match(x.l.quantity, '\\s*[+-]?[0-9]+\\s*')) s "
+        "LEFT JOIN prices p ON p.variation_id = s.key"
+    ),
+    "catalog_coverage": (
+        "SELECT l.source_name, count(*) AS lines, count(*) FILTER (WHERE c.source_item_id IS NULL) AS unmatched_lines, "
+        "CAST(count(*) FILTER (WHERE c.source_item_id IS NULL) AS DOUBLE) / count(*) AS unmatched_share "
+        "FROM lines l LEFT JOIN catalog c ON c.source_name = l.source_name AND c.source_item_id = l.catalog_key GROUP BY 1"
+    ),
+    "transform_summary": (
+        ", acc AS ("
+        "SELECT 'locations' AS step, source_name, count(*) AS n FROM locations GROUP BY 2 UNION ALL "
+        "SELECT 'orders', source_name, count(*) FROM orders GROUP BY 2 UNION ALL "
+        "SELECT 'order_items', source_name, count(*) FROM order_items GROUP BY 2 UNION ALL "
+        "SELECT 'metadata', source_name, count(*) FROM orders GROUP BY 2), "
+        "err AS ("
+        "SELECT 'locations' AS step, source_name, count(*) AS n FROM loc_all WHERE NOT (name IS NOT NULL AND NOT no_address "
+        "AND address_line_1 IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL AND postal_code IS NOT NULL AND country IS NOT NULL) GROUP BY 2 "
+        "UNION ALL SELECT 'orders', source_name, count(*) FROM all_h WHERE NOT accepted GROUP BY 2 "
+        "UNION ALL SELECT 'metadata', source_name, count(*) FROM all_h WHERE NOT accepted GROUP BY 2 "
+        "UNION ALL SELECT 'order_items', source_name, count(*) FROM all_h WHERE NOT accepted OR bad_lines GROUP BY 2) "
+        "SELECT step, source_name, CAST(coalesce(a.n, 0) AS BIGINT) AS accepted, CAST(coalesce(e.n, 0) AS BIGINT) AS errors "
+        "FROM acc a FULL OUTER JOIN err e USING (step, source_name)"
+    ),
+    "ingest_summary": (
+        ", r AS ("
+        "SELECT 'location' AS entity_type, 'square' AS source_name FROM square_locations WHERE trim(id) <> '' UNION ALL "
+        "SELECT 'order', 'square' FROM square_orders WHERE trim(id) <> '' UNION ALL "
+        "SELECT 'payment', 'square' FROM square_payments WHERE trim(id) <> '' UNION ALL "
+        "SELECT 'location', 'doordash' FROM doordash_stores WHERE trim(store_id) <> '' UNION ALL "
+        "SELECT 'order', 'doordash' FROM doordash_orders WHERE trim(external_delivery_id) <> '' UNION ALL "
+        "SELECT 'location', 'toast' FROM toast_locations WHERE trim(guid) <> '' UNION ALL "
+        "SELECT 'order', 'toast' FROM toast_orders WHERE trim(guid) <> '') "
+        "SELECT entity_type, source_name, count(*) AS records FROM r GROUP BY ROLLUP (entity_type, source_name)"
+    ),
+})
+
+
+_ACCEPTED_MESSAGES = """
+accepted AS (
+  SELECT m.message_id, m.conversation_id, m.account_id, m.role, m.content, m.created_at
+  FROM chat_messages m
+  WHERE m.content IS NOT NULL AND m.content <> '' AND m.role IN ('user', 'ai')
+    AND EXISTS (SELECT 1 FROM chat_threads t WHERE t.conversation_id = m.conversation_id AND t.account_id = m.account_id)
+)"""
+
+_W = "[^A-Za-z0-9_]"
+_JS_SPACE = r"[\s\x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
+
+
+def _word(word: str) -> str:
+    return f"(^|{_W}){word}({_W}|$)"
+
+
+_AUDIT_T = f"upper(regexp_replace(regexp_replace(sql, '^{_JS_SPACE}+', ''), '{_JS_SPACE}+$', ''))"
+_AUDIT_CASES = "\n".join(
+    f"    WHEN regexp_matches(t, '{_word(k)}') THEN 'keyword:{k}'"
+    for k in ("DELETE", "DROP", "INSERT", "UPDATE", "ALTER", "CREATE", "TRUNCATE", "GRANT", "REVOKE")
+)
+SQL_AUDIT = f"""
+SELECT message_id, conversation_id,
+  CASE
+    WHEN NOT (starts_with(t, 'SELECT') OR starts_with(t, 'WITH')) THEN 'not_select'
+    WHEN starts_with(t, 'WITH') AND NOT regexp_matches(t, '{_word("SELECT")}') THEN 'no_select_in_with'
+{_AUDIT_CASES}
+    WHEN NOT regexp_matches(sql, '(?i)(^|{_W})(FROM|JOIN){_JS_SPACE}+["`]?(locations|orders|order_items|ai_orders|ai_order_items)({_W}|$)') THEN 'no_allowed_table'
+    ELSE 'valid'
+  END AS label
+FROM (SELECT message_id, conversation_id, metadata.sql AS sql, {_AUDIT_T} AS t FROM chat_messages WHERE metadata.sql IS NOT NULL)
+"""
+
+CHAT_BODIES: dict[str, str] = {
+    "message_ingest": f"WITH {_ACCEPTED_MESSAGES} SELECT * FROM accepted",
+    "conversation_context": f"""WITH {_ACCEPTED_MESSAGES}
+SELECT conversation_id, CAST(row_number() OVER (PARTITION BY conversation_id ORDER BY rn DESC) AS INTEGER) AS pos,
+       message_id, role, content, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY conversation_id ORDER BY created_at DESC, message_id DESC) AS rn FROM accepted)
+WHERE rn <= 5""",
+    "conversation_index": f"""WITH {_ACCEPTED_MESSAGES},
+first_user AS (
+  SELECT conversation_id, content FROM accepted WHERE role = 'user'
+  QUALIFY row_number() OVER (PARTITION BY conversation_id ORDER BY created_at, message_id) = 1
+),
+last_ai AS (SELECT conversation_id, max(created_at) AS at FROM accepted WHERE role = 'ai' GROUP BY 1),
+idx AS (
+  SELECT t.account_id, t.conversation_id, coalesce(substring(f.content, 1, 50), 'New Conversation') AS title,
+         t.created_at, greatest(t.created_at, coalesce(a.at, t.created_at)) AS updated_at
+  FROM chat_threads t LEFT JOIN first_user f USING (conversation_id) LEFT JOIN last_ai a USING (conversation_id)
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC, conversation_id) AS INTEGER) AS rank FROM idx""",
+    "sql_log_audit": SQL_AUDIT,
+}
+
+CATALOG_SOURCES = """
+dd_first AS (
+  SELECT l.item_id, l.name, l.category FROM (
+    SELECT export_file, export_pos, unnest(order_items) AS l, generate_subscripts(order_items, 1) AS p FROM doordash_orders)
+  WHERE l.item_id IS NOT NULL AND l.item_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY l.item_id ORDER BY export_file, export_pos, p) = 1
+),
+to_first AS (
+  SELECT s.item.guid AS item_guid, coalesce(nullif(s.displayName, ''), s.item.name, '') AS name,
+         coalesce(s.itemGroup.name, '') AS category FROM (
+    SELECT export_file, export_pos, unnest(sels) AS s, generate_subscripts(sels, 1) AS p FROM (
+      SELECT export_file, export_pos, flatten(list_transform(coalesce(checks, []), lambda c: coalesce(c.selections, []))) AS sels
+      FROM toast_orders))
+  WHERE s.item.guid IS NOT NULL AND s.item.guid <> ''
+  QUALIFY row_number() OVER (PARTITION BY s.item.guid ORDER BY export_file, export_pos, p) = 1
+),
+categories AS (
+  SELECT id AS category_id, category_data.name AS category_name FROM square_catalog WHERE type = 'CATEGORY' AND id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY export_file DESC, export_pos DESC) = 1
+),
+flattened AS (
+  SELECT v.variation_id, v.item_id, v.item_name, v.variation_name, coalesce(c.category_name, '') AS category_name
+  FROM newest_variations v LEFT JOIN categories c USING (category_id)
+),
+sold_ids AS (
+  SELECT DISTINCT unnest(list_transform(line_items, lambda x: x.catalog_object_id)) AS variation_id FROM square_orders
+),
+used AS (SELECT * FROM flattened WHERE variation_id IN (SELECT variation_id FROM sold_ids WHERE variation_id IS NOT NULL))"""
+
+_EMOJI = "[🍔🍟🌅🍰🥤🍕🌮🍗]"
+
+
+def clean_cat(expr: str) -> str:
+    inner = f"regexp_replace(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'), '{_EMOJI}+\\s*', '', 'g')"
+    collapsed = f"regexp_replace(regexp_replace({inner}, '\\s+', ' ', 'g'), '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"(CASE WHEN {expr} IS NULL OR {expr} = '' THEN 'Unknown' ELSE "
+        f"(CASE {collapsed} WHEN 'ENTREES' THEN 'Entrees' WHEN 'Appitizers' THEN 'Appetizers' ELSE {collapsed} END) END)"
+    )
+
+
+AUDIT = f"""
+src AS (
+  SELECT 'doordash' AS source_name, item_id AS source_item_id, {clean_cat('category')} AS source_category, true AS sold FROM dd_first
+  UNION ALL SELECT 'toast', item_guid, {clean_cat('category')}, true FROM to_first
+  UNION ALL SELECT 'square', variation_id, {clean_cat('category_name')},
+         variation_id IN (SELECT variation_id FROM used) FROM flattened
+),
+findings AS (
+  SELECT c.source_name, c.source_item_id,
+    CASE WHEN c.source_name = 'square' AND NOT coalesce(s.sold, false) THEN 'never_ordered'
+         WHEN s.source_item_id IS NULL THEN 'not_in_source'
+         WHEN c.category IS NOT NULL AND c.category <> '' AND c.category IS DISTINCT FROM s.source_category THEN 'category_mismatch'
+    END AS finding,
+    c.category AS catalog_category, s.source_category
+  FROM catalog c LEFT JOIN src s USING (source_name, source_item_id)
+  UNION ALL
+  SELECT s.source_name, s.source_item_id, 'missing_from_catalog', NULL, s.source_category
+  FROM src s WHERE s.sold AND NOT EXISTS (
+    SELECT 1 FROM catalog c WHERE c.source_name = s.source_name AND c.source_item_id = s.source_item_id)
+)"""
+
+CATALOG_BODIES: dict[str, str] = {
+    "clean_categories": (
+        "SELECT raw_category, " + clean_cat("raw_category") + " AS clean_category FROM ("
+        "SELECT category_data.name AS raw_category FROM square_catalog WHERE type = 'CATEGORY' UNION "
+        "SELECT unnest(list_transform(order_items, lambda x: x.category)) FROM doordash_orders UNION "
+        "SELECT unnest(list_transform(flatten(list_transform(coalesce(checks, []), lambda c: coalesce(c.selections, []))), "
+        "lambda s: s.itemGroup.name)) FROM toast_orders UNION "
+        "SELECT category FROM item_catalog)"
+    ),
+    "catalog_enrich": (
+        "SELECT k.source_name, k.catalog_key, CASE WHEN c.source_item_id IS NULL THEN '' ELSE c.name END AS item_name, "
+        "CASE WHEN c.source_item_id IS NULL THEN 'Unknown' ELSE c.category END AS category FROM ("
+        "SELECT DISTINCT 'square' AS source_name, unnest(list_transform(line_items, lambda x: x.catalog_object_id)) AS catalog_key FROM square_orders UNION "
+        "SELECT DISTINCT 'doordash', unnest(list_transform(order_items, lambda x: x.item_id)) FROM doordash_orders UNION "
+        "SELECT DISTINCT 'toast', unnest(list_transform(flatten(list_transform(coalesce(checks, []), lambda c: coalesce(c.selections, []))), "
+        "lambda s: s.item.guid)) FROM toast_orders) k "
+        "LEFT JOIN catalog c ON c.source_name = k.source_name AND c.source_item_id = k.catalog_key "
+        "WHERE k.catalog_key IS NOT NULL AND k.catalog_key <> ''"
+    ),
+    "square_catalog_flatten": "SELECT * FROM flattened",
+    "square_used_variations": "SELECT * FROM used",
+    "doordash_first_seen_items": "SELECT * FROM dd_first",
+    "toast_first_seen_items": "SELECT * FROM to_first",
+    "catalog_audit": f", {AUDIT.strip()} SELECT * FROM findings WHERE finding IS NOT NULL",
+    "catalog_summary": f""", {AUDIT.strip()},
+per AS (
+  SELECT v.source_name,
+    (SELECT count(*) FROM catalog c WHERE c.source_name = v.source_name) AS catalog_items,
+    (SELECT count(*) FROM findings f WHERE f.source_name = v.source_name AND f.finding = 'never_ordered') AS never_ordered,
+    (SELECT count(*) FROM findings f WHERE f.source_name = v.source_name AND f.finding = 'not_in_source') AS not_in_source,
+    (SELECT count(*) FROM findings f WHERE f.source_name = v.source_name AND f.finding = 'category_mismatch') AS category_mismatch,
+    (SELECT count(*) FROM findings f WHERE f.source_name = v.source_name AND f.finding = 'missing_from_catalog') AS missing_from_catalog
+  FROM (VALUES ('doordash'), ('square'), ('toast')) v(source_name)
+),
+allv AS (
+  SELECT * FROM per UNION ALL
+  SELECT NULL, sum(catalog_items), sum(never_ordered), sum(not_in_source), sum(category_mismatch), sum(missing_from_catalog) FROM per
+)
+SELECT source_name, CAST(catalog_items AS BIGINT) AS catalog_items, CAST(never_ordered AS BIGINT) AS never_ordered,
+  CAST(not_in_source AS BIGINT) AS not_in_source, CAST(category_mismatch AS BIGINT) AS category_mismatch,
+  CAST(missing_from_catalog AS BIGINT) AS missing_from_catalog,
+  CASE WHEN never_ordered + not_in_source + missing_from_catalog + category_mismatch = 0 THEN 'clean'
+       WHEN never_ordered + not_in_source + missing_from_catalog = 0 THEN 'category_errors_only' ELSE 'issues' END AS verdict
+FROM allv""",
+}
 
 
 def oracle_queries() -> dict[str, str]:
     """Self-contained DuckDB statements, by job name."""
-    return {name: _with(body) for name, body in BODIES.items()}
+    out = {name: _with(body) for name, body in BODIES.items()}
+    out.update(CHAT_BODIES)
+    for name, body in CATALOG_BODIES.items():
+        if body.startswith(","):
+            out[name] = f"WITH {CURATED},{PRICES},{CATALOG_SOURCES}{body}"
+        else:
+            out[name] = f"WITH {CURATED},{PRICES},{CATALOG_SOURCES}\n{body}"
+    return out
