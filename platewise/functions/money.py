@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 
 def floor_div(a: Column, b: Column) -> Column:
-    """Integer division rounding toward minus infinity (Spark's ``div`` truncates).
+    """Integer division rounding toward minus infinity, for either sign of ``b``
+    (Spark's ``div`` truncates toward zero). NULL when ``b`` is 0.
 
-    ``a - pmod(a, b)`` is an exact multiple of ``b``, so the decimal quotient is
-    an integer. NULL when ``b`` is 0.
+    The remainder is moved to the divisor's sign, so ``a - r`` is an exact
+    multiple of ``b`` and the decimal quotient is exact.
     """
-    exact = (a - F.pmod(a, b)).cast("decimal(38,0)")
-    return F.try_divide(exact, b.cast("decimal(38,0)")).cast("long")
+    rem = a % b
+    rem = F.when((rem != 0) & ((rem < 0) != (b < 0)), rem + b).otherwise(rem)
+    exact = (a - rem).cast("decimal(38,0)")
+    return F.when(b != 0, F.try_divide(exact, b.cast("decimal(38,0)")).cast("long"))
 
 
 def cents_to_dollars(cents: Column) -> Column:
