@@ -232,7 +232,9 @@ class Silver:
                 "order_id": F.when(F.size(violations) == 0, order_key_id(F.col("source_name"), F.col("source_order_id"))),
             }
         )
-        cache[source] = self._keep(out)
+        # batch application reuses candidates for several writes; a full build
+        # keeps only its final frames
+        cache[source] = self._keep(out) if self.batch_keys else out
         return cache[source]
 
     @cached_property

@@ -366,7 +366,8 @@ def silver_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild and write all silver tables; return the written silver orders."""
     from platewise.plans.rebuild import rebuild
 
-    return rebuild(spark, _w(spark, base_dir).exports)
+    w = _w(spark, base_dir)
+    return rebuild(spark, w.exports, silver=w)
 
 
 def silver_incremental_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

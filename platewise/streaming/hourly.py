@@ -52,38 +52,37 @@ def contribution_events(orders: DataFrame) -> DataFrame:
     )
 
 
+_DELTA_COLUMNS = ["location_name", "hour_start", "d_revenue", "d_orders"]
+
+
 def newest_contribution(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit retraction and addition deltas when a newer element of an order arrives."""
     best = None
+    best_pos = None
     for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["export_file", "export_pos"]).iloc[-1]
-        if best is None or (top["export_file"], top["export_pos"]) > (best["export_file"], best["export_pos"]):
-            best = top
+        files = pdf["export_file"].tolist()
+        positions = pdf["export_pos"].tolist()
+        for i, pos in enumerate(zip(files, positions)):
+            if best_pos is None or pos > best_pos:
+                best, best_pos = (pdf, i), pos
     if best is None:
         return
     old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= (best["export_file"], best["export_pos"]):
+    if old is not None and (old[0], old[1]) >= best_pos:
         return
+    pdf, i = best
+    location = pdf["location_name"].iat[i]
+    hour = pdf["hour_start"].iat[i]
+    counted = bool(pdf["counted"].iat[i]) and location is not None and not pd.isna(hour)
+    total = int(pdf["total"].iat[i]) if counted else 0
     rows = []
     if old is not None and old[2]:
         rows.append((old[3], old[4], -int(old[5]), -1))
-    counted = bool(best["counted"]) and best["location_name"] is not None and not pd.isna(best["hour_start"])
     if counted:
-        rows.append((best["location_name"], best["hour_start"], int(best["total"]), 1))
-    state.update(
-        (
-            best["export_file"],
-            int(best["export_pos"]),
-            counted,
-            best["location_name"] if counted else None,
-            best["hour_start"] if counted else None,
-            int(best["total"]) if counted else 0,
-        )
-    )
+        rows.append((location, hour, total, 1))
+    state.update((best_pos[0], int(best_pos[1]), counted, location if counted else None, hour if counted else None, total))
     if rows:
-        yield pd.DataFrame(rows, columns=["location_name", "hour_start", "d_revenue", "d_orders"])
+        yield pd.DataFrame.from_records(rows, columns=_DELTA_COLUMNS)
 
 
 def hourly_delta_stream(spark: SparkSession, base_dir: str, locations: DataFrame, files_per_trigger: int | None = None) -> DataFrame:
