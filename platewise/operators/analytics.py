@@ -343,3 +343,36 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
         (lines_total - F.col("subtotal")).alias("lines_gap"),
     )
     return out.where((F.col("header_gap") != 0) | (F.col("lines_gap") != 0))
+
+
+def weekday_hour_heatmap(gold_orders: DataFrame, statuses: Sequence[str] = COMPLETED) -> DataFrame:
+    """Orders and revenue per location, ISO weekday (1 = Monday) and UTC hour, for staffing charts."""
+    weekday = ((F.dayofweek("created_at") + 5) % 7 + 1).cast("int").alias("weekday")
+    agg = completed(gold_orders, statuses).groupBy("location_name", weekday, F.hour("created_at").cast("int").alias("hour")).agg(
+        *_revenue_orders()
+    )
+    return agg.select("location_name", "weekday", "hour", "orders", "revenue")
+
+
+def location_daily_sales(gold_orders: DataFrame, statuses: Sequence[str] = COMPLETED) -> DataFrame:
+    """Revenue and orders per location and UTC day, the base series of location dashboards."""
+    agg = completed(gold_orders, statuses).groupBy("location_name", F.to_date("created_at").alias("day")).agg(*_revenue_orders())
+    return agg.select("location_name", "day", "revenue", "orders")
+
+
+def payment_retry_orders(payments: DataFrame) -> DataFrame:
+    """Square orders paid in more than one attempt.
+
+    Per order id: attempts, failed and canceled attempts, and the status of
+    the newest attempt (by export position). Only orders with two or more
+    payments are listed. The aggregate is per order, so it stays bounded by
+    the payments of one order however large the table is.
+    """
+    keyed = payments.where(F.col("order_id").isNotNull() & (F.col("order_id") != ""))
+    agg = keyed.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("status") == "FAILED").alias("failed"),
+        F.count_if(F.col("status") == "CANCELED").alias("canceled"),
+        F.max_by("status", F.struct("export_file", "export_pos")).alias("last_status"),
+    )
+    return agg.where(F.col("attempts") > 1)

@@ -192,7 +192,7 @@ def square_lines(orders: DataFrame, price_list: DataFrame, keep: tuple[str, ...]
 
 def square_payment_lookup(payments: DataFrame) -> DataFrame:
     """One payment per square order id: the newest exported, whatever its status."""
-    from platewise.operators.dedup import newest_per_key, non_empty
+    from platewise.operators.dedup import newest_per_key_narrow, non_empty
 
     keyed = payments.where(non_empty(F.col("order_id"))).select(
         "order_id",
@@ -204,7 +204,7 @@ def square_payment_lookup(payments: DataFrame) -> DataFrame:
         "export_file",
         "export_pos",
     )
-    return newest_per_key(keyed, ["order_id"]).drop("export_file", "export_pos")
+    return newest_per_key_narrow(keyed, ["order_id"]).drop("export_file", "export_pos")
 
 
 def square_metadata_values() -> dict[str, Column]:

@@ -487,6 +487,18 @@ def order_value_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.order_value_percentiles(_go(spark, base_dir))
 
 
+def weekday_hour_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.weekday_hour_heatmap(_go(spark, base_dir))
+
+
+def location_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.location_daily_sales(_go(spark, base_dir))
+
+
+def payment_retry_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.payment_retry_orders(_w(spark, base_dir).exports["square_payments"])
+
+
 def local_hour_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.local_hour_sales(_w(spark, base_dir).orders_enriched)
 

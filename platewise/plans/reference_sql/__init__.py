@@ -387,6 +387,19 @@ BODIES: dict[str, str] = {
     "square_price_list": "SELECT * FROM prices",
 }
 BODIES.update({
+    "weekday_hour_heatmap": (
+        "SELECT location_name, CAST(isodow(created_at) AS INTEGER) AS weekday, CAST(hour(created_at) AS INTEGER) AS hour, "
+        f"count(*) AS orders, sum(total_amount) AS revenue {_COMPLETED} GROUP BY 1, 2, 3"
+    ),
+    "location_daily_sales": (
+        f"SELECT location_name, CAST(created_at AS DATE) AS day, sum(total_amount) AS revenue, count(*) AS orders {_COMPLETED} GROUP BY 1, 2"
+    ),
+    "payment_retry_orders": (
+        ", p AS (SELECT * FROM square_payments WHERE order_id IS NOT NULL AND order_id <> '') "
+        "SELECT order_id, count(*) AS attempts, count(*) FILTER (WHERE status = 'FAILED') AS failed, "
+        "count(*) FILTER (WHERE status = 'CANCELED') AS canceled, arg_max(status, (export_file, export_pos)) AS last_status "
+        "FROM p GROUP BY 1 HAVING count(*) > 1"
+    ),
     "location_consistency": (
         "SELECT x.site, count(*) AS n_vendors, count(DISTINCT l.city) AS n_cities, count(DISTINCT l.state) AS n_states, "
         "count(DISTINCT l.country) AS n_countries, "
