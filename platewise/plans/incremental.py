@@ -185,8 +185,9 @@ def current_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     return lines.join(winners.select(*keys), keys, "left_semi").select(*ITEM_COLUMNS)
 
 
-def run_to_completion(spark: SparkSession, exports: Exports, state_dir: str | None = None, batches_per_run: int = 100) -> DataFrame:
-    """Apply every pending batch in runs of ``batches_per_run`` and return the orders.
+def run_to_completion(spark: SparkSession, exports: Exports, state_dir: str | None = None, batches_per_run: int | None = None) -> DataFrame:
+    """Apply every pending batch (in runs of ``batches_per_run`` dates, all at
+    once by default) and return the orders.
 
     Each run is independent: calling this again with the same ``state_dir``
     after a stop resumes with the first unapplied date.

@@ -212,3 +212,18 @@ def test_gold_views(silver):
     lines = silver.gold_order_items.collect()
     assert len(lines) == silver.order_items.count()
     assert {r["location_name"] for r in lines} == {"Harbor ", "Harbor"}
+
+
+def test_gold_from_stored_tables_equals_in_plan_views(spark, small_dir, tmp_path):
+    from platewise.operators.gold import gold_order_items_from, gold_orders_from
+    from platewise.plans.rebuild import rebuild, stored_silver
+
+    build = Silver(Exports(spark, small_dir))
+    out = str(tmp_path / "silver")
+    rebuild(spark, build.exports, out_path=out, silver=build)
+    tables = stored_silver(spark, out)
+    orders = gold_orders_from(tables["orders"], tables["locations"])
+    items = gold_order_items_from(tables["order_items"], tables["orders"], tables["locations"])
+    for got, want in ((orders, build.gold_orders), (items, build.gold_order_items)):
+        assert got.count() == want.count()
+        assert got.exceptAll(want.select(*got.columns)).count() == 0
