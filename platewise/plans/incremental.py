@@ -127,7 +127,7 @@ def apply_batches(
     state_dir: str,
     max_batches: int | None = None,
     dates: list[dt.date] | None = None,
-    files_per_batch: int = 2,
+    files_per_batch: int = 1,
 ) -> list[dt.date]:
     """Apply up to ``max_batches`` pending batches, oldest first; returns the dates applied.
 

@@ -47,6 +47,11 @@ def ingest_toast(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.ingest_toast(_w(spark, base_dir).exports)
 
 
+def ingest_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows of every vendor's exports (an absent vendor table gives no rows), before the upsert."""
+    return R.ingest(_w(spark, base_dir).exports)
+
+
 def land_raw_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land all exports into a fresh raw table (partitioned by entity type and vendor) and read it back."""
     from platewise.plans.landing import land_exports
@@ -116,6 +121,16 @@ def generated_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def catalog_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The generated catalog of sold vendor items, cleaned, not yet written."""
+    return generated_catalog(spark, base_dir)
+
+
+def catalog_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the generated catalog as JSON lines per vendor and return what was written."""
+    return build_item_catalog(spark, base_dir)
+
+
 def build_item_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Generate the cleaned catalog, write it as JSON (one folder per vendor), read it back."""
     from platewise.plans.catalog_jobs import write_generated_catalog

@@ -20,6 +20,9 @@ from platewise.sources.exports import Exports
 
 _LOCK = threading.Lock()
 _BUILDS: dict[tuple[str, str], Silver] = {}
+# Session setting: "false" turns off persisting the shared silver frames (each
+# question then recomputes from the exports, or reads stored silver tables).
+PERSIST_SETTING = "platewise.silver.persist"
 
 
 def warehouse(spark: SparkSession, base_dir: str) -> Silver:
@@ -28,7 +31,8 @@ def warehouse(spark: SparkSession, base_dir: str) -> Silver:
     key = (spark.sparkContext.applicationId + ":" + str(id(spark)), base_dir.rstrip("/"))
     with _LOCK:
         if key not in _BUILDS:
-            _BUILDS[key] = Silver(Exports(spark, base_dir), persist=True)
+            persist = spark.conf.get(PERSIST_SETTING, "true").lower() != "false"
+            _BUILDS[key] = Silver(Exports(spark, base_dir), persist=persist)
         return _BUILDS[key]
 
 
