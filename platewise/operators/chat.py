@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.sql_audit import audit_label
+from platewise.operators.ranking import rank_within
 
 ROLES = ("user", "ai")
 MESSAGE_COLUMNS = ("message_id", "conversation_id", "account_id", "role", "content", "created_at")
@@ -52,6 +53,7 @@ def conversation_index(threads: DataFrame, accepted: DataFrame) -> DataFrame:
 
     Per conversation the aggregate keeps only the earliest user message and
     the latest AI time, so a long conversation costs one row, not its history.
+    The per-account rank is computed without gathering an account in one task.
     """
     per_conv = accepted.groupBy("conversation_id").agg(
         F.min_by(
@@ -63,9 +65,11 @@ def conversation_index(threads: DataFrame, accepted: DataFrame) -> DataFrame:
     joined = threads.select("account_id", "conversation_id", "created_at").join(per_conv, "conversation_id", "left")
     title = F.coalesce(F.substring(F.col("first_user_content"), 1, TITLE_CHARS), F.lit(DEFAULT_TITLE))
     updated = F.greatest(F.col("created_at"), F.col("last_ai_at"))
-    w = Window.partitionBy("account_id").orderBy(F.col("updated_at").desc(), F.col("conversation_id").asc())
     out = joined.select("account_id", "conversation_id", title.alias("title"), "created_at", updated.alias("updated_at"))
-    return out.withColumn("rank", F.row_number().over(w).cast("int"))
+    # one account may own a large share of all conversations: rank by a
+    # range-partitioned sort rather than a window holding the account in one task
+    ranked = rank_within(out, "account_id", [F.col("updated_at").desc(), F.col("conversation_id").asc()])
+    return ranked.select("account_id", "conversation_id", "title", "created_at", "updated_at", "rank")
 
 
 def conversation_context(accepted: DataFrame, n: int = 5) -> DataFrame:

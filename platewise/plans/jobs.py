@@ -13,17 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions import normalize as N
-from platewise.functions.keys import surrogate_id
 from platewise.operators import analytics as A
 from platewise.operators import catalog as C
 from platewise.operators import chat as CH
 from platewise.operators import vendors as V
-from platewise.operators.dedup import non_blank
-from platewise.operators.silver import line_key_id, location_key_id, order_key_id
 from platewise.plans.warehouse import warehouse
 from platewise.sources import catalogs as S
 from platewise.sources import raw as R
-from platewise.sources.exports import LANDED_EXPORTS
 
 AS_OF = dt.datetime(2025, 4, 15, 12, 0, 0)
 DEFAULT_TRANSCRIPT_ACCOUNT = "00000000-5e1d-4c3a-9f00-000000000001"

@@ -202,3 +202,19 @@ SQL_TEXTS = [
 def test_sql_audit_labels(spark):
     got = _one_col(spark, [t for t, _ in SQL_TEXTS], audit_label)
     assert got == [want for _, want in SQL_TEXTS]
+
+
+def test_rank_within_matches_row_number_on_a_skewed_group(spark):
+    from pyspark.sql import Window
+
+    from platewise.operators.ranking import rank_within
+
+    # one group holds a third of the rows; ties in the first ordering column
+    rows = [("hot" if i % 3 == 0 else f"g{i % 17}", i % 50, f"id{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp string, score int, id string")
+    ordering = [F.col("score").desc(), F.col("id").asc()]
+    got = rank_within(df, "grp", ordering, partitions=7).select("grp", "id", "rank")
+    w = Window.partitionBy("grp").orderBy(*ordering)
+    want = df.withColumn("rank", F.row_number().over(w).cast("int")).select("grp", "id", "rank")
+    assert got.count() == 3000
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
