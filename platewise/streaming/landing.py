@@ -17,6 +17,7 @@ the same input whatever order files arrive in.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -83,9 +84,19 @@ def landed_raw(spark: SparkSession, out_dir: str, run_ts: dt.datetime = R.DEFAUL
     return R.upsert_raw(epochs.drop("epoch"), None, run_ts)
 
 
+def compact(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write the merged raw table as a new snapshot folder (partitioned by entity
+    type and vendor) and return it; earlier snapshots and epochs are kept."""
+    from platewise.plans.landing import read_raw, write_raw
+
+    path = f"{out_dir}/snapshots/{uuid.uuid4().hex[:12]}"
+    write_raw(landed_raw(spark, out_dir), path)
+    return read_raw(spark, path)
+
+
 def run_landing_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
-    """Land everything available through the stream and return the raw table."""
+    """Land everything available through the stream, then write and return the raw table."""
     out = out_dir or fresh_dir(spark, "raw-stream")
     query = start_landing(spark, base_dir, out, f"{out}/_checkpoint", files_per_trigger)
     query.awaitTermination()
-    return landed_raw(spark, out)
+    return compact(spark, out)
