@@ -3,7 +3,8 @@ order items, rejects, and the two gold views.
 
 Plan shape (per vendor):
 
-    export elements --max_by per order id (one shuffle, map-side combined)-->
+    export elements --newest per order id (one shuffle; window group limit
+                     keeps one row per id per map task before it)-->
     newest elements --row-level conform + broadcast location lookup-->
     candidates (header, violations, line arrays kept on the row)
         -> accepted headers (+ metadata inline; square joins its payment
@@ -210,7 +211,7 @@ class Silver:
     def candidates(self, source: str) -> DataFrame:
         """Conformed headers of one vendor's newest orders with location resolved.
 
-        Keeps the element (``e``) for lines and metadata. ``violations`` lists
+        Keeps the element (struct ``_e``) for lines and metadata. ``violations`` lists
         the violated header fields, ``location_id`` included when the
         location does not resolve; ``accepted`` is true when it is empty.
         """

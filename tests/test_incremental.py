@@ -81,3 +81,34 @@ def test_hourly_stream_retracts_superseded_orders(spark, tiny_dir):
         .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders"))
     )
     _same(hourly, expected)
+
+
+def test_raw_payloads_round_trip_to_the_export_elements(spark, tiny_dir):
+    from platewise.operators.dedup import newest_per_key
+
+    exports = Exports(spark, tiny_dir)
+    raw = R.land(exports)
+    for source, entity, table, id_col in (
+        ("square", "order", "square_orders", "id"),
+        ("doordash", "order", "doordash_orders", "external_delivery_id"),
+        ("toast", "order", "toast_orders", "guid"),
+        ("square", "payment", "square_payments", "id"),
+        ("toast", "location", "toast_locations", "guid"),
+    ):
+        parsed = R.parse_payloads(R.raw_scan(raw, entity, source), table)
+        elements = exports[table].where(F.col(id_col).isNotNull() & (F.trim(F.col(id_col)) != ""))
+        expected = newest_per_key(elements, [id_col])
+        _same(parsed.select(*expected.columns), expected)
+
+
+def test_ingest_keeps_every_element_with_an_id(spark, tiny_dir):
+    exports = Exports(spark, tiny_dir)
+    rows = R.ingest_square(exports)
+    total = sum(
+        exports[t].where(F.col("id").isNotNull() & (F.trim(F.col("id")) != "")).count()
+        for t in ("square_locations", "square_orders", "square_payments")
+    )
+    assert rows.count() == total
+    versions = R.raw_version_changes(R.ingest(exports)).collect()
+    assert all(r["n_rows"] > 1 and 1 <= r["n_versions"] <= r["n_rows"] for r in versions)
+    assert all(r["first_file"] <= r["last_file"] for r in versions)
