@@ -38,13 +38,18 @@ BATCH = "batch_date"
 _HEAD_EXTRA = ("export_file", "export_pos", "accepted")
 
 
-def export_dates(exports: Exports) -> list[dt.date]:
-    """Distinct export dates of the dated export tables, oldest first (one row per day)."""
-    dates = None
+def export_date_counts(exports: Exports) -> dict[dt.date, int]:
+    """Elements per export date over the dated export tables (one row per day reaches the driver)."""
+    counts = None
     for table in DATED_TABLES:
-        d = exports[table].select(export_date().alias(BATCH)).where(F.col(BATCH).isNotNull()).distinct()
-        dates = d if dates is None else dates.unionByName(d)
-    return sorted(r[BATCH] for r in dates.distinct().collect())
+        d = exports[table].select(export_date().alias(BATCH)).where(F.col(BATCH).isNotNull())
+        counts = d if counts is None else counts.unionByName(d)
+    return {r[BATCH]: r["n"] for r in counts.groupBy(BATCH).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def export_dates(exports: Exports) -> list[dt.date]:
+    """Distinct export dates of the dated export tables, oldest first."""
+    return sorted(export_date_counts(exports))
 
 
 def applied_dates(spark: SparkSession, state_dir: str) -> set[dt.date]:
@@ -126,20 +131,24 @@ def apply_batches(
     exports: Exports,
     state_dir: str,
     max_batches: int | None = None,
-    dates: list[dt.date] | None = None,
-    files_per_batch: int = 1,
+    dates: dict[dt.date, int] | None = None,
+    rows_per_file: int = 2_000_000,
 ) -> list[dt.date]:
     """Apply up to ``max_batches`` pending batches, oldest first; returns the dates applied.
 
-    ``dates`` lists the batches present in the exports (found by a scan when
-    not given); ``files_per_batch`` sizes the output files per date.
+    ``dates`` maps each export date present to its element count (found by a
+    scan when not given). Each date's output is spread over enough files that
+    none holds more than about ``rows_per_file`` elements, so a large day is
+    written by several tasks.
     """
     done = applied_dates(spark, state_dir)
-    pending = [d for d in (dates if dates is not None else export_dates(exports)) if d not in done]
+    counts = dates if dates is not None else export_date_counts(exports)
+    pending = [d for d in sorted(counts) if d not in done]
     if max_batches is not None:
         pending = pending[:max_batches]
     if not pending:
         return []
+    files_per_batch = max(1, -(-max(counts[d] for d in pending) // rows_per_file))
     sub = _batch_exports(exports, pending)
     silver = Silver(sub, batch_keys=(BATCH,), persist=True)
     _write_partitions(_headers(silver), f"{state_dir}/headers", files_per_batch)
@@ -193,7 +202,7 @@ def run_to_completion(spark: SparkSession, exports: Exports, state_dir: str | No
     after a stop resumes with the first unapplied date.
     """
     path = state_dir or fresh_dir(spark, "silver-incremental")
-    dates = export_dates(exports)
-    while apply_batches(spark, exports, path, batches_per_run, dates):
+    counts = export_date_counts(exports)
+    while apply_batches(spark, exports, path, batches_per_run, counts):
         pass
     return current_orders(spark, path)

@@ -25,14 +25,16 @@ def _same(a, b):
 def test_incremental_upsert_resumes_and_matches_rebuild(spark, tiny_dir):
     exports = Exports(spark, tiny_dir)
     state = tempfile.mkdtemp(prefix="inc-", dir="/tmp")
-    dates = I.export_dates(exports)
-    first = I.apply_batches(spark, exports, state, max_batches=20, dates=dates)
+    counts = I.export_date_counts(exports)
+    dates = sorted(counts)
+    first = I.apply_batches(spark, exports, state, max_batches=20, dates=counts)
     assert first == dates[:20]
-    # a restart skips what was applied and continues with the next dates
-    second = I.apply_batches(spark, exports, state, max_batches=20, dates=dates)
+    # a restart skips what was applied and continues with the next dates;
+    # a tiny file size spreads each date over several files
+    second = I.apply_batches(spark, exports, state, max_batches=20, dates=counts, rows_per_file=3)
     assert second == dates[20:40]
     result = I.run_to_completion(spark, exports, state, batches_per_run=100)
-    assert I.apply_batches(spark, exports, state, dates=dates) == []
+    assert I.apply_batches(spark, exports, state, dates=counts) == []
     expected = Silver(exports)
     _same(result, expected.orders)
     _same(I.current_lines(spark, state), expected.order_items)
