@@ -38,3 +38,33 @@ def warehouse(spark: SparkSession, base_dir: str) -> Silver:
 
 def exports(spark: SparkSession, base_dir: str) -> Exports:
     return warehouse(spark, base_dir).exports
+
+
+class StoredSilver:
+    """Silver tables written by a rebuild, read back, with the gold views joined on read.
+
+    The production path for large exports: ``silver_rebuild`` writes the
+    tables once; questions read them (with filter and column pushdown into
+    the Parquet scans) instead of re-parsing exports.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        from platewise.plans.rebuild import stored_silver
+
+        tables = stored_silver(spark, path)
+        self.locations = tables["locations"]
+        self.orders = tables["orders"]
+        self.order_items = tables["order_items"]
+        self.rejects = tables["rejects"]
+
+    @property
+    def gold_orders(self):
+        from platewise.operators.gold import gold_orders_from
+
+        return gold_orders_from(self.orders, self.locations)
+
+    @property
+    def gold_order_items(self):
+        from platewise.operators.gold import gold_order_items_from
+
+        return gold_order_items_from(self.order_items, self.orders, self.locations)

@@ -227,3 +227,19 @@ def test_gold_from_stored_tables_equals_in_plan_views(spark, small_dir, tmp_path
     for got, want in ((orders, build.gold_orders), (items, build.gold_order_items)):
         assert got.count() == want.count()
         assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_questions_on_stored_silver_match_the_in_plan_build(spark, small_dir, tmp_path):
+    from platewise.operators import analytics as A
+    from platewise.plans.rebuild import rebuild
+    from platewise.plans.warehouse import StoredSilver
+
+    build = Silver(Exports(spark, small_dir))
+    out = str(tmp_path / "silver2")
+    rebuild(spark, build.exports, out_path=out, silver=build)
+    stored = StoredSilver(spark, out)
+    for got, want in (
+        (A.sales_by_location(stored.gold_orders), A.sales_by_location(build.gold_orders)),
+        (A.top_items_by_location(stored.gold_order_items), A.top_items_by_location(build.gold_order_items)),
+    ):
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
