@@ -17,8 +17,7 @@ from platewise.operators import analytics as A
 from platewise.operators import catalog as C
 from platewise.operators import chat as CH
 from platewise.operators import vendors as V
-from platewise.plans.warehouse import warehouse
-from platewise.sources import catalogs as S
+from platewise.plans.warehouse import catalog_sources, warehouse
 from platewise.sources import raw as R
 
 AS_OF = dt.datetime(2025, 4, 15, 12, 0, 0)
@@ -29,6 +28,10 @@ def _w(spark: SparkSession, base_dir: str):
     return warehouse(spark, base_dir)
 
 
+def _cat(spark: SparkSession, base_dir: str):
+    return catalog_sources(spark, base_dir)
+
+
 # ------------------------------------------------------------ raw landing
 
 def ingest_square(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,20 +81,19 @@ def square_price_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def square_catalog_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.square_catalog_flatten(_w(spark, base_dir).exports["square_catalog"])
+    return _cat(spark, base_dir).flattened
 
 
 def square_used_variations(spark: SparkSession, base_dir: str) -> DataFrame:
-    ex = _w(spark, base_dir).exports
-    return S.square_used_variations(S.square_catalog_flatten(ex["square_catalog"]), ex["square_orders"])
+    return _cat(spark, base_dir).used
 
 
 def doordash_first_seen_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.doordash_first_seen_items(_w(spark, base_dir).exports["doordash_orders"])
+    return _cat(spark, base_dir).doordash_first
 
 
 def toast_first_seen_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.toast_first_seen_items(_w(spark, base_dir).exports["toast_orders"])
+    return _cat(spark, base_dir).toast_first
 
 
 def clean_item_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,12 +111,7 @@ def variation_suffix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def generated_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    ex = _w(spark, base_dir).exports
-    return C.build_item_catalog(
-        C.doordash_first_seen_items(ex["doordash_orders"]),
-        C.toast_first_seen_items(ex["toast_orders"]),
-        square_used_variations(spark, base_dir),
-    )
+    return _cat(spark, base_dir).generated
 
 
 def catalog_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,32 +131,21 @@ def build_item_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_generated_catalog(spark, generated_catalog(spark, base_dir))
 
 
-def _audit_inputs(spark: SparkSession, base_dir: str):
-    ex = _w(spark, base_dir).exports
-    flattened = S.square_catalog_flatten(ex["square_catalog"])
-    used = S.square_used_variations(flattened, ex["square_orders"])
-    sources = C.source_items(
-        C.doordash_first_seen_items(ex["doordash_orders"]), C.toast_first_seen_items(ex["toast_orders"]), flattened, used
-    )
-    return _w(spark, base_dir).curated_catalog, sources
-
-
 def catalog_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    curated, sources = _audit_inputs(spark, base_dir)
-    return C.catalog_audit(curated, sources)
+    return _cat(spark, base_dir).audit()
 
 
 def catalog_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    curated, sources = _audit_inputs(spark, base_dir)
-    return C.catalog_summary(curated, C.catalog_audit(curated, sources))
+    cat = _cat(spark, base_dir)
+    return C.catalog_summary(cat.curated, cat.audit())
 
 
 def verify_item_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit the curated catalog, write findings and the per-vendor summary, return the findings."""
     from platewise.plans.catalog_jobs import write_verification
 
-    curated, sources = _audit_inputs(spark, base_dir)
-    return write_verification(spark, curated, C.catalog_audit(curated, sources))
+    cat = _cat(spark, base_dir)
+    return write_verification(spark, cat.curated, cat.audit())
 
 
 def catalog_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,6 +40,21 @@ def exports(spark: SparkSession, base_dir: str) -> Exports:
     return warehouse(spark, base_dir).exports
 
 
+_CATALOGS: dict[tuple[str, str], object] = {}
+
+
+def catalog_sources(spark: SparkSession, base_dir: str):
+    """The shared catalog-side frames of ``base_dir`` for this session."""
+    from platewise.operators.catalog import CatalogSources
+
+    w = warehouse(spark, base_dir)
+    key = (spark.sparkContext.applicationId + ":" + str(id(spark)), base_dir.rstrip("/"))
+    with _LOCK:
+        if key not in _CATALOGS:
+            _CATALOGS[key] = CatalogSources(w.exports, w.curated_catalog, persist=w.persist)
+        return _CATALOGS[key]
+
+
 class StoredSilver:
     """Silver tables written by a rebuild, read back, with the gold views joined on read.
 
