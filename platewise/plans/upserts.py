@@ -42,15 +42,34 @@ def split_exports(exports: Exports, cutoff: dt.date) -> tuple[Exports, Exports]:
     return exports.with_tables(**early), exports.with_tables(**late)
 
 
+PHASE = "phase"
+
+
+def orders_by_phase(exports: Exports, cutoff: dt.date) -> DataFrame:
+    """Silver orders built separately from exports up to ``cutoff`` ('existing')
+    and from later exports ('batch'), in one plan: the newest element is
+    chosen per (order id, phase)."""
+    from platewise.operators.vendors import ORDER_SOURCES
+
+    day = F.lit(cutoff.isoformat()).cast("date")
+    phase = F.when(export_date() <= day, F.lit("existing")).otherwise(F.lit("batch"))
+    tagged = exports.with_tables(**{t: exports[t].withColumn(PHASE, phase) for t in DATED_TABLES})
+    silver = Silver(tagged, batch_keys=(PHASE,))
+    parts = [
+        silver.candidates(source).where("accepted").select(F.col("_e")[PHASE].alias(PHASE), *ORDER_COLUMNS)
+        for source, *_ in ORDER_SOURCES
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def upsert_orders_split_at(spark: SparkSession, exports: Exports, cutoff: dt.date, out_path: str | None = None) -> DataFrame:
     """Silver orders of exports up to ``cutoff``, merged with those built from later
     exports (batch rows win), written to a new folder and read back."""
-    early, late = split_exports(exports, cutoff)
-    existing = Silver(early).orders.select(*ORDER_COLUMNS)
-    batch = Silver(late).orders.select(*ORDER_COLUMNS)
+    both = orders_by_phase(exports, cutoff)
     path = out_path or fresh_dir(spark, "orders-upsert")
     existing_path = f"{path}/existing"
-    existing.write.mode("errorifexists").parquet(existing_path)
+    both.where(F.col(PHASE) == "existing").select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(existing_path)
+    batch = both.where(F.col(PHASE) == "batch").select(*ORDER_COLUMNS)
     merged = upsert(spark.read.parquet(existing_path), batch)
     merged.write.mode("errorifexists").parquet(f"{path}/merged")
     return spark.read.parquet(f"{path}/merged").select(*ORDER_COLUMNS)

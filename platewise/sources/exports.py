@@ -138,11 +138,3 @@ class Exports:
         merged = dict(self._tables)
         merged.update(tables)
         return Exports(self.spark, self.base_dir, merged)
-
-    def filtered(self, predicate) -> "Exports":
-        """A copy whose positioned export tables keep only rows matching ``predicate(df)``."""
-        out = {}
-        for table in SCHEMAS:
-            df = self[table]
-            out[table] = df.where(predicate(df)) if "export_file" in df.columns else df
-        return Exports(self.spark, self.base_dir, out)

@@ -114,3 +114,19 @@ def test_ingest_keeps_every_element_with_an_id(spark, tiny_dir):
     versions = R.raw_version_changes(R.ingest(exports)).collect()
     assert all(r["n_rows"] > 1 and 1 <= r["n_versions"] <= r["n_rows"] for r in versions)
     assert all(r["first_file"] <= r["last_file"] for r in versions)
+
+
+def test_table_upsert_equals_separate_builds(spark, tiny_dir):
+    import datetime as dt
+
+    from platewise.operators.silver import ORDER_COLUMNS
+    from platewise.plans.upserts import split_exports, upsert, upsert_orders_split_at
+
+    exports = Exports(spark, tiny_dir)
+    cutoff = dt.date(2025, 3, 31)
+    merged = upsert_orders_split_at(spark, exports, cutoff, tempfile.mkdtemp(prefix="ups-", dir="/tmp") + "/out")
+    early, late = split_exports(exports, cutoff)
+    expected = upsert(Silver(early).orders.select(*ORDER_COLUMNS), Silver(late).orders.select(*ORDER_COLUMNS))
+    _same(merged, expected)
+    keys = merged.select("source_name", "source_order_id")
+    assert keys.count() == keys.distinct().count()
