@@ -56,3 +56,24 @@ def test_adhoc_sql_runs_read_only_queries_and_refuses_others(spark, small_dir):
         jobs.adhoc_sql(spark, small_dir, "DROP TABLE orders")
     with pytest.raises(ValueError):
         jobs.adhoc_sql(spark, small_dir, "SELECT * FROM orders; DELETE FROM orders")
+
+
+def test_raw_version_changes_matches_plain_python(spark, small_dir):
+    from platewise.sources.exports import LANDED_EXPORTS
+
+    got = {(r["source_name"], r["entity_type"], r["source_entity_id"]): r for r in jobs.raw_version_changes(spark, small_dir).collect()}
+    groups = defaultdict(list)
+    for source, entity, table, id_col in LANDED_EXPORTS:
+        for row in spark.read.parquet(f"{small_dir}/{table}.parquet").collect():
+            rid = row[id_col]
+            if rid is None or rid.strip() == "":
+                continue
+            payload = tuple((k, repr(v)) for k, v in row.asDict(recursive=True).items() if k not in ("export_file", "export_pos"))
+            groups[(source, entity, rid)].append((payload, row["export_file"]))
+    want = {k: v for k, v in groups.items() if len(v) > 1}
+    assert got.keys() == want.keys()
+    for key, items in want.items():
+        r = got[key]
+        assert r["n_rows"] == len(items)
+        assert r["n_versions"] == len({p for p, _ in items})
+        assert (r["first_file"], r["last_file"]) == (min(f for _, f in items), max(f for _, f in items))
