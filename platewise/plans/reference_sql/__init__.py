@@ -532,6 +532,40 @@ SELECT message_id, conversation_id,
 FROM (SELECT message_id, conversation_id, metadata.sql AS sql, {_AUDIT_T} AS t FROM chat_messages WHERE metadata.sql IS NOT NULL)
 """
 
+VALUE_MAP_BODIES: dict[str, str] = {
+    "normalize_payment": """
+SELECT DISTINCT 'square' AS source_name, source_type AS raw_type, card_details.card.card_brand AS raw_brand,
+  source_type AS payment_type, upper(nullif(card_details.card.card_brand, '')) AS card_brand
+FROM square_payments
+UNION
+SELECT DISTINCT 'toast', p.type, p.cardType, CASE WHEN p.type = 'CREDIT' THEN 'CARD' ELSE p.type END,
+  upper(nullif(p.cardType, ''))
+FROM (SELECT unnest(flatten(list_transform(coalesce(checks, []), lambda c: coalesce(c.payments, [])))) AS p FROM toast_orders)
+""",
+    "normalize_status": f"""
+SELECT DISTINCT 'doordash' AS source_name, order_status AS raw_status, CAST(NULL AS BOOLEAN) AS voided,
+  CAST(NULL AS BOOLEAN) AS deleted, CASE WHEN order_status IS NULL THEN 'completed' ELSE {_DD_STATUS} END AS status
+FROM doordash_orders
+UNION
+SELECT DISTINCT 'square', state, NULL, NULL, CASE WHEN state IS NULL THEN 'completed' ELSE {_SQ_STATUS} END FROM square_orders
+UNION
+SELECT DISTINCT 'toast', NULL, voided, deleted,
+  CASE WHEN coalesce(voided, false) THEN 'voided' WHEN coalesce(deleted, false) THEN 'deleted' ELSE 'completed' END
+FROM toast_orders
+""",
+    "normalize_fulfillment": """
+SELECT DISTINCT 'doordash' AS source_name, order_fulfillment_method AS raw_method,
+  CASE WHEN order_fulfillment_method = 'MERCHANT_DELIVERY' THEN 'DELIVERY' ELSE coalesce(order_fulfillment_method, '') END AS fulfillment_method
+FROM doordash_orders
+UNION
+SELECT DISTINCT 'square', fulfillments[1].type,
+  CASE WHEN fulfillments[1].type = 'SHIPMENT' THEN 'DELIVERY' ELSE coalesce(fulfillments[1].type, '') END FROM square_orders
+UNION
+SELECT DISTINCT 'toast', diningOption.behavior,
+  CASE WHEN diningOption.behavior IN ('TO_GO', 'TAKE_OUT') THEN 'PICKUP' ELSE coalesce(diningOption.behavior, '') END FROM toast_orders
+""",
+}
+
 CHAT_BODIES: dict[str, str] = {
     "message_ingest": f"WITH {_ACCEPTED_MESSAGES} SELECT * FROM accepted",
     "conversation_context": f"""WITH {_ACCEPTED_MESSAGES}
@@ -667,6 +701,7 @@ def oracle_queries() -> dict[str, str]:
     """Self-contained DuckDB statements, by job name."""
     out = {name: _with(body) for name, body in BODIES.items()}
     out.update(CHAT_BODIES)
+    out.update(VALUE_MAP_BODIES)
     for name, body in CATALOG_BODIES.items():
         if body.startswith(","):
             out[name] = f"WITH {CURATED},{PRICES},{CATALOG_SOURCES}{body}"
