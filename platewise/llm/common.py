@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.session import shared_dir
+from platewise.session import fresh_dir, shared_dir
 
 # Most rows of a few fixed-width columns that are sent to every executor (some tens of MB).
 MAX_BROADCAST_ROWS = 500_000
@@ -43,3 +43,10 @@ def in_slices(batches: Iterable[pd.DataFrame], column: str, chars: int) -> Itera
 def hex64(value: Column) -> Column:
     """A long as 16 lower-case hex digits."""
     return F.lower(F.lpad(F.hex(value), 16, "0"))
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder in the shared one, and read from there; smaller than a checkpoint."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

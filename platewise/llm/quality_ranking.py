@@ -109,3 +109,9 @@ def score_quality(docs: DataFrame, model: Ranking, id_col: str = "doc_id", text_
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double, predicted int")
+
+
+def keep_good(docs: DataFrame, model: Ranking, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents whose score reaches ``THRESHOLD``; all columns as they were. Rows with a null id stay."""
+    bad = score_quality(docs, model, id_col, text_col).where("predicted = 0").select(F.col("doc_id").alias(id_col))
+    return docs.join(bad, id_col, "left_anti").select(*docs.columns)

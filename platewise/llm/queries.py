@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import (
+    benchmark_leaks,
     language_spans,
+    line_templates,
     near_duplicates,
     quality_ranking,
+    repeated_spans,
     sequence_packing,
     token_counts,
 )
@@ -34,6 +37,11 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def drop_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(table(spark, folder, "documents")).select("doc_id", "n_dropped", "text")
+
+
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document, to size a training run."""
     return token_counts.token_counts(table(spark, folder, "documents"), vocabulary())
@@ -51,6 +59,15 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that also start elsewhere."""
+    found = repeated_spans.remove_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document, learned from those with a known one that aren't held out."""
     docs = table(spark, folder, "documents")
@@ -59,6 +76,11 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, which would spoil an evaluation on them."""
+    return benchmark_leaks.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of each document's pieces in training sequences."""
     return sequence_packing.pack(sequence_packing.pieces(table(spark, folder, "documents"), vocabulary(), END_ID))
