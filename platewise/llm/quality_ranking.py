@@ -13,11 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.common import in_slices
-
 # Most labelled documents that the model is fitted on, and pairs drawn from them.
 MAX_LABELLED = 10_000
 PAIRS = 100_000
@@ -99,19 +97,25 @@ def fit_ranking(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED
     return fit(sample["text"].tolist(), sample["good"].to_numpy(bool))
 
 
-def score_quality(docs: DataFrame, model: Ranking, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, score, predicted) of every document from its text alone; ``predicted`` is 1 from ``THRESHOLD`` on."""
+def score_column(model: Ranking, text: Column) -> Column:
+    """Score of a text, from 0 to 1."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(scores(texts.tolist(), model))
 
-    def run(batches):
-        for part in in_slices(batches, "text", 4_000_000):
-            found = scores(part["text"].tolist(), model)
-            yield pd.DataFrame({"doc_id": part["doc_id"], "score": found, "predicted": (found >= THRESHOLD).astype("int32")})
+    return score(text)
+
+
+def score_quality(docs: DataFrame, model: Ranking, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, score, predicted) of every document from its text alone; ``predicted`` is 1 from ``THRESHOLD`` on.
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double, predicted int")
+    Null and empty texts are scored like any other; other columns are ignored.
+    """
+    scored = docs.select(F.col(id_col).alias("doc_id"), score_column(model, F.col(text_col)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def keep_good(docs: DataFrame, model: Ranking, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents whose score reaches ``THRESHOLD``; all columns as they were. Rows with a null id stay."""
-    bad = score_quality(docs, model, id_col, text_col).where("predicted = 0").select(F.col("doc_id").alias(id_col))
-    return docs.join(bad, id_col, "left_anti").select(*docs.columns)
+def keep_good(docs: DataFrame, model: Ranking, text_col: str = "text") -> DataFrame:
+    """The documents whose score reaches ``THRESHOLD``; all columns as they were."""
+    return docs.where(score_column(model, F.col(text_col)) >= THRESHOLD)
