@@ -22,20 +22,20 @@ MIN_FIXED = 0.5
 FIELD = "<*>"
 
 
-def _words(line: Column) -> Column:
-    """The line's words, with each word that holds a digit as a field."""
-    return F.split(F.regexp_replace(F.trim(line), r"(?<!\S)[^\s\d]*+\d\S*+", FIELD), r"\s+")
+def _with_fields(words: Column) -> Column:
+    """The words, those that hold a digit as fields."""
+    return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, content, at, words, kind, leaf) of every line that isn't blank.
-
-    Equal texts have equal ``content``, lines with equal ``words`` equal ``kind``.
-    """
-    text = F.regexp_replace(F.col(text_col), "\r", "")
+    """(doc_id, content, at, words, leaf) of every line that isn't blank; equal texts have equal ``content``."""
+    text = F.col(text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    words = rows.where(F.trim("line") != "").select("doc_id", "content", "at", _words(F.col("line")).alias("words"))
-    return words.withColumns({"kind": F.xxhash64("words"), "leaf": F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))})
+    leaf = F.transform(
+        F.array(F.split(F.trim("line"), " ")),
+        lambda words: F.struct(words.alias("words"), F.xxhash64(F.size(words), _with_fields(F.slice(words, 1, LEADING_WORDS))).alias("leaf")),
+    )
+    return rows.where(F.trim("line") != "").select("doc_id", "content", "at", F.inline(leaf))
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -46,7 +46,8 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     lines = _lines(docs, id_col, text_col)
     leaves = lines.groupBy("leaf").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= min_documents).select("leaf")
-    common = cut(lines.join(broadcast_if_small(leaves), "leaf"))
+    in_leaves = lines.join(broadcast_if_small(leaves), "leaf").withColumn("words", _with_fields(F.col("words")))
+    common = cut(in_leaves.withColumn("kind", F.xxhash64("words")))
 
     # Each different line of a leaf counts once per document, then each word by its place.
     kinds = common.groupBy("leaf", "kind").agg(F.countDistinct("content").alias("n"), F.first("words").alias("words"))
