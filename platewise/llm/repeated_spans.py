@@ -165,13 +165,19 @@ def _by_name(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
 
 
 def _repeats_by_digest(stretched: DataFrame, length: int) -> DataFrame:
-    """The same for names with very many stretches: counts the digests of their strings, so no group meets in one task."""
-    start = F.explode(F.sequence(F.lit(0), F.length("data") - length)).alias("at")
-    strings = stretched.select("doc_id", "first", "data", start)
-    string = F.substring(F.col("data"), F.col("at") + 1, F.lit(length))
-    digests = store(strings.select("doc_id", (F.col("first") + F.col("at")).alias("first"), F.unhex(F.md5(string)).alias("digest")), "digests")
-    repeated = digests.groupBy("digest").count().where("count > 1").select("digest")
-    return digests.join(repeated, "digest").select("doc_id", "first", F.col("first").alias("last"))
+    """The same for names with very many stretches: counts digests, so that no group meets in one task.
+
+    Stretches with equal bytes count as one piece; only the strings of different pieces are counted one by one.
+    """
+    piece = F.md5("data").alias("piece")
+    pieces = store(stretched.groupBy(piece).agg(F.count("*").alias("copies"), F.first("data").alias("data")), "pieces")
+    starts = F.explode(F.sequence(F.lit(0), F.length("data") - length)).alias("at")
+    strings = pieces.select("piece", "copies", "data", starts).withColumn("digest", F.md5(F.substring(F.col("data"), F.col("at") + 1, F.lit(length))))
+    repeated = strings.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    single = strings.where("copies = 1").select("piece", "at", "digest").join(repeated, "digest").select("piece", F.col("at").alias("from"), F.col("at").alias("to"))
+    several = pieces.where("copies > 1").select("piece", F.lit(0).alias("from"), (F.length("data") - length).alias("to"))
+    found = stretched.select("doc_id", "first", piece).join(single.unionByName(several), "piece")
+    return found.select("doc_id", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
 
 
 def repeated_starts(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, max_group: int = MAX_GROUP) -> DataFrame:
@@ -192,10 +198,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``spans`` lists the (start, end) of the removed runs of bytes, ``kept`` is
     what remains; a run may begin or end inside a character. Strings are judged
     on the input, all copies go. Null and empty texts have no bytes; texts
-    shorter than ``length`` stay whole. Ids must be unique; other columns are
-    ignored.
+    shorter than ``length`` stay whole. Ids must be unique, rows without one are
+    left out; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
+    # One filter for all joins on the id, so that Spark shuffles the texts once and uses them again.
+    known = docs.where(F.col(id_col).isNotNull())
+    texts = known.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
     starts = repeated_starts(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
 
     def run(batches):
