@@ -42,7 +42,3 @@ def audit_label(sql: Column) -> Column:
     tables = "|".join(ALLOWED_TABLES)
     table_ref = rf"(?i){_NOT_WORD_BEFORE}(FROM|JOIN){_SPACE}+[\"`]?({tables}){_NOT_WORD_AFTER}"
     return label.when(~sql.rlike(table_ref), F.lit("no_allowed_table")).otherwise(F.lit("valid"))
-
-
-def read_only(sql: Column) -> Column:
-    return audit_label(sql) == "valid"

@@ -23,14 +23,6 @@ def first_instant(*texts: Column) -> Column:
     return F.coalesce(*[parse_instant(t) for t in texts])
 
 
-def utc_date(ts: Column) -> Column:
-    return F.to_date(ts)
-
-
-def local_wall_time(ts: Column, tz: Column | str) -> Column:
-    """The wall-clock time of a UTC instant in zone ``tz`` (a region name)."""
-    zone = F.lit(tz) if isinstance(tz, str) else tz
-    return F.from_utc_timestamp(ts, zone)
 
 
 def period_bounds(period: str, as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:

@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import zoneinfo
-from functools import lru_cache
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-@lru_cache(maxsize=1)
-def region_zones() -> tuple[str, ...]:
-    """IANA region zone names known to the tz database."""
-    return tuple(sorted(zoneinfo.available_timezones()))
-
-
-def known_zone(zone: Column) -> Column:
-    """True when ``zone`` is a known region name (evaluated as an in-set test)."""
-    return zone.isin(*region_zones())
+def region_zones(spark: SparkSession) -> list[str]:
+    """Region zone names that Spark can convert to; the list is the Java runtime's, as Spark's own functions use it."""
+    jvm = spark._jvm
+    return sorted(jvm.java.lang.String.join(",", jvm.java.time.ZoneId.getAvailableZoneIds()).split(","))
 
 
 def zone_or_utc(zone: Column) -> Column:
     """The zone when it is a known region name, else 'UTC' (empty and null included)."""
-    return F.when(known_zone(zone), zone).otherwise(F.lit("UTC"))
+    return F.when(zone.isin(*region_zones(SparkSession.active())), zone).otherwise(F.lit("UTC"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from platewise.functions.money import cents_to_dollars as dollars
 from platewise.functions.times import in_range, period_bounds, ts_literal
 from platewise.functions.zones import zone_or_utc
+from platewise.operators.dedup import newest_per_key
 
 COMPLETED = ("completed",)
 # Categories that hold drinks across the three vendors' menus.
@@ -365,10 +366,11 @@ def payment_retry_orders(payments: DataFrame) -> DataFrame:
 
     Per order id: attempts, failed and canceled attempts, and the status of
     the newest attempt (by export position). Only orders with two or more
-    payments are listed. The aggregate is per order, so it stays bounded by
+    payments are listed; a payment that was exported again counts once. The aggregate is per order, so it stays bounded by
     the payments of one order however large the table is.
     """
-    keyed = payments.where(F.col("order_id").isNotNull() & (F.col("order_id") != ""))
+    newest = newest_per_key(payments.select("id", "order_id", "status", "export_file", "export_pos"), ["id"])
+    keyed = newest.where(F.col("order_id").isNotNull() & (F.col("order_id") != ""))
     agg = keyed.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("status") == "FAILED").alias("failed"),

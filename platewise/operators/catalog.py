@@ -301,24 +301,19 @@ def cross_vendor_item_match(generated: DataFrame, curated: DataFrame) -> DataFra
 
 
 class CatalogSources:
-    """The catalog-side frames of one set of exports, built once.
+    """The catalog-side frames of one set of exports: first-seen vendor items, the
+    flattened square catalog, sold variations, source items and the generated catalog."""
 
-    First-seen vendor items, the flattened square catalog, sold variations,
-    source items and the generated catalog are small (one row per product),
-    so with ``persist`` they are cached and shared by every catalog job.
-    """
-
-    def __init__(self, exports, curated: DataFrame, persist: bool = False):
+    def __init__(self, exports, curated: DataFrame):
         from platewise.sources.catalogs import square_catalog_flatten, square_used_variations
 
-        keep = (lambda df: df.persist()) if persist else (lambda df: df)
         self.curated = curated
-        self.doordash_first = keep(doordash_first_seen_items(exports["doordash_orders"]))
-        self.toast_first = keep(toast_first_seen_items(exports["toast_orders"]))
-        self.flattened = keep(square_catalog_flatten(exports["square_catalog"]))
-        self.used = keep(square_used_variations(self.flattened, exports["square_orders"]))
+        self.doordash_first = doordash_first_seen_items(exports["doordash_orders"])
+        self.toast_first = toast_first_seen_items(exports["toast_orders"])
+        self.flattened = square_catalog_flatten(exports["square_catalog"])
+        self.used = square_used_variations(self.flattened, exports["square_orders"])
         self.sources = source_items(self.doordash_first, self.toast_first, self.flattened, self.used)
-        self.generated = keep(build_item_catalog(self.doordash_first, self.toast_first, self.used))
+        self.generated = build_item_catalog(self.doordash_first, self.toast_first, self.used)
 
     def audit(self) -> DataFrame:
         return catalog_audit(self.curated, self.sources)

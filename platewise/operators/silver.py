@@ -131,32 +131,18 @@ class Silver:
     """Lazily built silver and gold DataFrames over one set of exports.
 
     Nothing runs until an action; each property is one composable plan.
-    ``persist=True`` caches the few frames that several outputs share.
     """
 
-    def __init__(self, exports: Exports, account_id: str = DEFAULT_ACCOUNT_ID, persist: bool = False,
+    def __init__(self, exports: Exports, account_id: str = DEFAULT_ACCOUNT_ID,
                  curated: DataFrame | None = None, batch_keys: tuple[str, ...] = ()):
         """``batch_keys`` names extra element columns (such as a batch date)
         that split the newest-element choice: one newest element per order id
         and batch key, for applying batches side by side."""
         self.exports = exports
         self.account_id = account_id
-        self.persist = persist
         self._curated = curated
         self.batch_keys = tuple(batch_keys)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.persist:
-            return df
-        kept = df.persist()
-        self.__dict__.setdefault("_persisted", []).append(kept)
-        return kept
-
-    def release(self) -> None:
-        """Drop every frame this build persisted."""
-        for df in self.__dict__.pop("_persisted", []):
-            df.unpersist()
-
     # ------------------------------------------------------------ catalogs
 
     @cached_property
@@ -233,9 +219,7 @@ class Silver:
                 "order_id": F.when(F.size(violations) == 0, order_key_id(F.col("source_name"), F.col("source_order_id"))),
             }
         )
-        # batch application reuses candidates for several writes; a full build
-        # keeps only its final frames
-        cache[source] = self._keep(out) if self.batch_keys else out
+        cache[source] = out
         return cache[source]
 
     @cached_property
@@ -275,7 +259,7 @@ class Silver:
         """Silver orders with the thirteen metadata columns and the location's
         name, city, state and zone (one row per accepted order)."""
         parts = [self.accepted_with_metadata(s) for s, *_ in V.ORDER_SOURCES]
-        return self._keep(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -329,7 +313,7 @@ class Silver:
     @cached_property
     def lines_enriched(self) -> DataFrame:
         parts = [self.vendor_lines(s) for s, *_ in V.ORDER_SOURCES]
-        return self._keep(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     @cached_property
     def order_items(self) -> DataFrame:

@@ -1,18 +1,18 @@
 """Ad-hoc read-only SQL over the silver tables and gold views.
 
-The tables are registered as temporary views of this session only; the text
-is labelled by the read-only rules first, and anything but a SELECT or WITH
-query is refused before Spark parses it.
+The tables are registered as temporary views of this session only. Anything but
+a query over these views is refused before it is run.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from platewise.functions.sql_audit import audit_label
 from platewise.operators.silver import Silver
 
+VIEWS = ("locations", "orders", "order_items", "ai_orders", "ai_order_items")
 # The flagship question, as a user would type it.
 DEFAULT_QUESTION = """
 SELECT location_name, SUM(total_amount) AS revenue, COUNT(*) AS orders
@@ -32,16 +32,29 @@ def register_views(spark: SparkSession, silver: Silver) -> None:
     silver.gold_order_items.createOrReplaceTempView("ai_order_items")
 
 
-def check_read_only(spark: SparkSession, sql: str) -> str:
-    """The audit label of one SQL text ('valid' when it passes)."""
-    row = spark.range(1).select(audit_label(F.lit(sql)).alias("label")).first()
-    return row["label"]
+def check_query(spark: SparkSession, sql: str) -> None:
+    """Refuse anything but a query over the five views.
+
+    Spark's own parser names the statement and the relations in it, so a file
+    read by path is seen as what it is and words inside literals don't matter.
+    """
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    names = set(VIEWS)
+    statement = plan
+    if plan.getClass().getSimpleName() == "UnresolvedWith":
+        relations = plan.cteRelations()
+        names |= {relations.apply(i)._1().lower() for i in range(relations.size())}
+        statement = plan.child()
+    for kind in ("Command", "ParsedStatement"):
+        if spark._jvm.java.lang.Class.forName(f"org.apache.spark.sql.catalyst.plans.logical.{kind}").isInstance(statement):
+            raise ValueError("refused query: only SELECT and WITH queries can be run")
+    used = {name.lower() for name in re.findall(r"UnresolvedRelation \[([^\]]*)\], \[", plan.toString())}
+    if used - names:
+        raise ValueError(f"refused query: it reads {', '.join(sorted(used - names))}")
 
 
 def run_read_only(spark: SparkSession, silver: Silver, sql: str) -> DataFrame:
-    """Run ``sql`` over the registered views after the read-only check."""
-    label = check_read_only(spark, sql)
-    if label != "valid":
-        raise ValueError(f"refused query: {label}")
+    """Run ``sql`` over the registered views after the check."""
+    check_query(spark, sql)
     register_views(spark, silver)
     return spark.sql(sql)

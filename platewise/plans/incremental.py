@@ -1,27 +1,26 @@
-"""Incremental silver: apply export files to silver by upsert, batch by batch.
-
-A batch is every export element whose file carries one export date. Each
-applied batch writes its conformed rows into date partitions of a state
-folder (order headers with their export position, accepted lines, square
-payments, rejects), then records the date in ``_applied``. The silver orders
-are the newest header per (source_name, source_order_id) across all applied
-batches, kept only when accepted:
-
-* a newer element wins whatever the order batches were applied in;
-* an order's lines are those of its winning element, so they are replaced
-  as a whole;
+"""Incremental silver: apply export files to silver by upsert, run by run.
+
+Each run takes export files that no earlier run has applied, oldest name first,
+and writes their conformed rows to folders of its own: order headers with their
+export position, accepted lines, square payments and rejects. Only then does it
+record its files in ``_applied``; folders of runs that aren't recorded are never
+read, so a run that stops midway is simply done again. The silver orders are the
+newest header per (source_name, source_order_id) across all applied runs, kept
+only when accepted:
+
+* a newer element wins whatever the order files were applied in, so late files,
+  more files for a day and files without a date in their name all count;
+* an order's lines are those of its winning element, so they are replaced as a
+  whole;
 * a newer element that is rejected removes the earlier accepted one.
 
-Several pending batches are applied in one Spark pass: the newest-element
-choice is keyed by (order id, batch date), and partitions are written with
-dynamic overwrite, so a run that stops midway rewrites the same partitions
-when restarted, and dates already in ``_applied`` are skipped. Writes are
-proportional to the batch, never to the whole table.
+Writes and reads of a run are proportional to its files, never to the table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,42 +29,37 @@ from pyspark.sql.utils import AnalysisException
 from platewise.operators import vendors as V
 from platewise.operators.dedup import newest_per_key
 from platewise.operators.silver import ITEM_COLUMNS, ORDER_COLUMNS, Silver
-from platewise.plans.upserts import DATED_TABLES, export_date
+from platewise.plans.upserts import DATED_TABLES
 from platewise.session import fresh_dir
 from platewise.sources.exports import Exports
 
-BATCH = "batch_date"
+# Files that one run applies at most, unless told otherwise.
+MAX_FILES = 1000
+APPLIED_SCHEMA = "run string, table string, export_file string"
 _HEAD_EXTRA = ("export_file", "export_pos", "accepted")
 
 
-def export_date_counts(exports: Exports) -> dict[dt.date, int]:
-    """Elements per export date over the dated export tables (one row per day reaches the driver)."""
-    counts = None
-    for table in DATED_TABLES:
-        d = exports[table].select(export_date().alias(BATCH)).where(F.col(BATCH).isNotNull())
-        counts = d if counts is None else counts.unionByName(d)
-    return {r[BATCH]: r["n"] for r in counts.groupBy(BATCH).agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
-def export_dates(exports: Exports) -> list[dt.date]:
-    """Distinct export dates of the dated export tables, oldest first."""
-    return sorted(export_date_counts(exports))
-
-
-def applied_dates(spark: SparkSession, state_dir: str) -> set[dt.date]:
+def _applied(spark: SparkSession, state_dir: str) -> DataFrame:
     try:
-        df = spark.read.parquet(f"{state_dir}/_applied")
+        return spark.read.schema(APPLIED_SCHEMA).parquet(f"{state_dir}/_applied")
     except AnalysisException:
-        return set()
-    return {r[BATCH] for r in df.select(BATCH).distinct().collect()}
+        return spark.createDataFrame([], APPLIED_SCHEMA)
+
+
+def pending_files(spark: SparkSession, exports: Exports, state_dir: str, max_files: int = MAX_FILES) -> list[tuple[str, str]]:
+    """(table, export file) not applied yet, oldest names first; at most ``max_files`` of them."""
+    names = [exports[table].select(F.lit(table).alias("table"), "export_file").distinct() for table in DATED_TABLES]
+    new = reduce(DataFrame.unionByName, names).join(_applied(spark, state_dir), ["table", "export_file"], "left_anti")
+    return [(r["table"], r["export_file"]) for r in new.orderBy("export_file", "table").limit(max_files).collect()]
 
 
-def _batch_exports(exports: Exports, dates: list[dt.date]) -> Exports:
-    chosen = [F.lit(d.isoformat()).cast("date") for d in dates]
+def _only(exports: Exports, files: list[tuple[str, str]]) -> Exports:
+    """The exports with only these files of the growing tables; Parquet skips what lies outside their range of names."""
     tables = {}
     for table in DATED_TABLES:
-        df = exports[table].withColumn(BATCH, export_date())
-        tables[table] = df.where(F.col(BATCH).isin(*chosen))
+        names = sorted(name for of, name in files if of == table)
+        file = F.col("export_file")
+        tables[table] = exports[table].where(file.between(names[0], names[-1]) & file.isin(names) if names else F.lit(False))
     return exports.with_tables(**tables)
 
 
@@ -86,7 +80,6 @@ def _headers(silver: Silver) -> DataFrame:
         order_id = F.coalesce(F.col("order_id"), F.lit(None).cast("string")).alias("order_id")
         parts.append(
             cand.select(
-                F.col("_e")[BATCH].alias(BATCH),
                 order_id,
                 *[c for c in ORDER_COLUMNS if c != "order_id"],
                 *_HEAD_EXTRA,
@@ -99,7 +92,6 @@ def _headers(silver: Silver) -> DataFrame:
 def _payments(exports: Exports) -> DataFrame:
     pays = exports["square_payments"]
     keyed = pays.where(F.col("order_id").isNotNull() & (F.col("order_id") != "")).select(
-        BATCH,
         "order_id",
         "source_type",
         F.col("card_details.card.card_brand").alias("card_brand"),
@@ -107,73 +99,41 @@ def _payments(exports: Exports) -> DataFrame:
         "export_file",
         "export_pos",
     )
-    return newest_per_key(keyed, ["order_id", BATCH])
+    return newest_per_key(keyed, ["order_id"])
 
 
-def _write_partitions(df: DataFrame, path: str, files_per_batch: int) -> None:
-    """Overwrite the batch-date partitions present in ``df`` (others are kept).
-
-    Rows are spread over ``files_per_batch`` hash buckets per date, so each
-    date gets at most that many files however many tasks produced it.
-    """
-    bucket = F.pmod(F.xxhash64(*[c for c in ("source_name", "source_order_id", "order_id") if c in df.columns]), F.lit(files_per_batch))
-    (
-        df.repartition(F.col(BATCH), bucket)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
-
-
-def apply_batches(
-    spark: SparkSession,
-    exports: Exports,
-    state_dir: str,
-    max_batches: int | None = None,
-    dates: dict[dt.date, int] | None = None,
-    rows_per_file: int = 2_000_000,
-) -> list[dt.date]:
-    """Apply up to ``max_batches`` pending batches, oldest first; returns the dates applied.
-
-    ``dates`` maps each export date present to its element count (found by a
-    scan when not given). Each date's output is spread over enough files that
-    none holds more than about ``rows_per_file`` elements, so a large day is
-    written by several tasks.
-    """
-    done = applied_dates(spark, state_dir)
-    counts = dates if dates is not None else export_date_counts(exports)
-    pending = [d for d in sorted(counts) if d not in done]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if not pending:
+def apply_files(spark: SparkSession, exports: Exports, state_dir: str, max_files: int = MAX_FILES) -> list[tuple[str, str]]:
+    """Apply up to ``max_files`` pending export files; returns those applied."""
+    files = pending_files(spark, exports, state_dir, max_files)
+    if not files:
         return []
-    files_per_batch = max(1, -(-max(counts[d] for d in pending) // rows_per_file))
-    sub = _batch_exports(exports, pending)
-    silver = Silver(sub, batch_keys=(BATCH,), persist=True)
-    _write_partitions(_headers(silver), f"{state_dir}/headers", files_per_batch)
-    lines = silver.lines_enriched.select(BATCH, *ITEM_COLUMNS, "export_file", "export_pos")
-    _write_partitions(lines, f"{state_dir}/lines", files_per_batch)
-    _write_partitions(_payments(sub), f"{state_dir}/payments", files_per_batch)
-    rejects = silver.all_candidates  # per-batch rejects of the order steps
-    _write_partitions(
-        rejects.where(~F.col("accepted") | F.col("bad_lines")).select(
-            F.col("export_file"), "source_name", "source_order_id", "violations", "bad_lines", export_date().alias(BATCH)
-        ),
-        f"{state_dir}/rejects",
-        files_per_batch,
-    )
-    silver.release()
-    marks = spark.createDataFrame([(d,) for d in pending], f"{BATCH} date")
-    marks.write.mode("append").parquet(f"{state_dir}/_applied")
-    return pending
+    run = uuid.uuid4().hex
+    sub = _only(exports, files)
+    silver = Silver(sub)
+    rejected = silver.all_candidates.where(~F.col("accepted") | F.col("bad_lines"))
+    parts = {
+        "headers": _headers(silver),
+        "lines": silver.lines_enriched.select(*ITEM_COLUMNS, "export_file", "export_pos"),
+        "payments": _payments(sub),
+        "rejects": rejected.select("export_file", "source_name", "source_order_id", "violations", "bad_lines"),
+    }
+    for name, df in parts.items():
+        df.write.parquet(f"{state_dir}/{name}/run={run}")
+    spark.createDataFrame([(run, *file) for file in files], APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/_applied")
+    return files
+
+
+def _read(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """What the applied runs have written."""
+    runs = [r["run"] for r in _applied(spark, state_dir).select("run").distinct().collect()]
+    return spark.read.parquet(*[f"{state_dir}/{name}/run={run}" for run in runs])
 
 
 def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Silver orders (with metadata) after every applied batch."""
-    heads = spark.read.parquet(f"{state_dir}/headers").drop(BATCH)
+    """Silver orders (with metadata) after every applied run."""
+    heads = _read(spark, state_dir, "headers")
     winners = newest_per_key(heads, ["source_name", "source_order_id"]).where("accepted")
-    pays = newest_per_key(spark.read.parquet(f"{state_dir}/payments").drop(BATCH), ["order_id"])
+    pays = newest_per_key(_read(spark, state_dir, "payments"), ["order_id"])
     square_meta = V.square_metadata_values()
     sq = winners.where(F.col("source_name") == "square").drop(*V.METADATA_COLUMNS).join(
         pays.select(F.col("order_id").alias("source_order_id"), "source_type", "card_brand", "entry_method"),
@@ -187,22 +147,20 @@ def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def current_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     """Silver order lines of each order's winning element."""
-    heads = spark.read.parquet(f"{state_dir}/headers").drop(BATCH)
+    heads = _read(spark, state_dir, "headers")
     winners = newest_per_key(heads, ["source_name", "source_order_id"]).where("accepted")
-    lines = spark.read.parquet(f"{state_dir}/lines").drop(BATCH)
+    lines = _read(spark, state_dir, "lines")
     keys = ["source_name", "source_order_id", "export_file", "export_pos"]
     return lines.join(winners.select(*keys), keys, "left_semi").select(*ITEM_COLUMNS)
 
 
-def run_to_completion(spark: SparkSession, exports: Exports, state_dir: str | None = None, batches_per_run: int | None = None) -> DataFrame:
-    """Apply every pending batch (in runs of ``batches_per_run`` dates, all at
-    once by default) and return the orders.
+def run_to_completion(spark: SparkSession, exports: Exports, state_dir: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
+    """Apply every pending export file, in runs of ``max_files``, and return the orders.
 
-    Each run is independent: calling this again with the same ``state_dir``
-    after a stop resumes with the first unapplied date.
+    Calling this again with the same ``state_dir``, after a stop or when files
+    have arrived, applies only what is new.
     """
     path = state_dir or fresh_dir(spark, "silver-incremental")
-    counts = export_date_counts(exports)
-    while apply_batches(spark, exports, path, batches_per_run, counts):
+    while apply_files(spark, exports, path, max_files):
         pass
     return current_orders(spark, path)

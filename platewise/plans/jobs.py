@@ -18,6 +18,7 @@ from platewise.operators import catalog as C
 from platewise.operators import chat as CH
 from platewise.operators import vendors as V
 from platewise.plans.warehouse import catalog_sources, warehouse
+from platewise.session import fresh_dir
 from platewise.sources import raw as R
 
 AS_OF = dt.datetime(2025, 4, 15, 12, 0, 0)
@@ -173,8 +174,16 @@ def square_unit_price(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ locations and keys
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
 def locations_conform(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _w(spark, base_dir).locations
+    """Write the conformed locations, and beside them the rejected ones; return the written locations."""
+    silver, path = _w(spark, base_dir), fresh_dir(spark, "locations")
+    _written(silver.location_rejects, f"{path}/rejects")
+    return _written(silver.locations, f"{path}/locations")
 
 
 def location_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,7 +300,8 @@ def resolve_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reject_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _w(spark, base_dir).rejects
+    """Write every rejection with its reason, and return what was written."""
+    return _written(_w(spark, base_dir).rejects, fresh_dir(spark, "rejects"))
 
 
 def schema_gate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -363,12 +373,20 @@ def silver_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild and write all silver tables; return the written silver orders."""
     from platewise.plans.rebuild import rebuild
 
-    w = _w(spark, base_dir)
-    return rebuild(spark, w.exports, silver=w)
+    return rebuild(spark, _w(spark, base_dir).exports)
+
+
+def silver_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the exports, then rebuild and write all silver tables from the landed raw table and the catalogs."""
+    from platewise.plans.landing import land_exports, raw_exports
+    from platewise.plans.rebuild import rebuild
+
+    exports = _w(spark, base_dir).exports
+    return rebuild(spark, raw_exports(spark, land_exports(spark, exports), exports))
 
 
 def silver_incremental_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply exports batch by batch (by export date) to silver by upsert; return the orders."""
+    """Apply export files run by run to silver by upsert; return the orders."""
     from platewise.plans.incremental import run_to_completion
 
     return run_to_completion(spark, _w(spark, base_dir).exports)

@@ -395,10 +395,10 @@ BODIES.update({
         f"SELECT location_name, CAST(created_at AS DATE) AS day, sum(total_amount) AS revenue, count(*) AS orders {_COMPLETED} GROUP BY 1, 2"
     ),
     "payment_retry_orders": (
-        ", p AS (SELECT * FROM square_payments WHERE order_id IS NOT NULL AND order_id <> '') "
+        ", n AS (SELECT arg_max(p, (export_file, export_pos)) AS p FROM square_payments AS p GROUP BY id), p AS (SELECT unnest(p) FROM n), q AS (SELECT * FROM p WHERE order_id IS NOT NULL AND order_id <> '') "
         "SELECT order_id, count(*) AS attempts, count(*) FILTER (WHERE status = 'FAILED') AS failed, "
         "count(*) FILTER (WHERE status = 'CANCELED') AS canceled, arg_max(status, (export_file, export_pos)) AS last_status "
-        "FROM p GROUP BY 1 HAVING count(*) > 1"
+        "FROM q GROUP BY 1 HAVING count(*) > 1"
     ),
     "location_consistency": (
         "SELECT x.site, count(*) AS n_vendors, count(DISTINCT l.city) AS n_cities, count(DISTINCT l.state) AS n_states, "
@@ -609,7 +609,7 @@ categories AS (
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY export_file DESC, export_pos DESC) = 1
 ),
 flattened AS (
-  SELECT v.variation_id, v.item_id, v.item_name, v.variation_name, coalesce(c.category_name, '') AS category_name
+  SELECT v.variation_id, v.item_id, v.item_name, v.variation_name, CASE WHEN c.category_id IS NULL THEN '' ELSE c.category_name END AS category_name
   FROM newest_variations v LEFT JOIN categories c USING (category_id)
 ),
 sold_ids AS (

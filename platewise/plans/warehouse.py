@@ -1,58 +1,30 @@
-"""One silver build per export folder and session.
-
-Several questions read the same silver and gold frames; building them once
-per (session, folder) and persisting the shared frames avoids re-parsing the
-exports for every question. Persisted blocks are recomputed from lineage if
-an executor is lost. For very large exports, run ``plans.rebuild`` to write
-silver tables and read those instead (``Silver``-compatible frames come from
-``stored_silver``).
+"""Silver frames over a folder of exports, or over stored tables.
+
+``warehouse`` gives unevaluated frames: each question gets its own plan, which
+reads only the tables and columns it needs and sees the files that are there
+when it is asked. To ask many questions of large exports, write the silver
+tables once (``plans.rebuild``) and ask ``StoredSilver``.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import SparkSession
 
+from platewise.operators.catalog import CatalogSources
 from platewise.operators.silver import Silver
 from platewise.session import configure
 from platewise.sources.exports import Exports
 
-_LOCK = threading.Lock()
-_BUILDS: dict[tuple[str, str], Silver] = {}
-# Session setting: "false" turns off persisting the shared silver frames (each
-# question then recomputes from the exports, or reads stored silver tables).
-PERSIST_SETTING = "platewise.silver.persist"
-
 
 def warehouse(spark: SparkSession, base_dir: str) -> Silver:
-    """The shared silver build of ``base_dir`` for this session."""
-    configure(spark)
-    key = (spark.sparkContext.applicationId + ":" + str(id(spark)), base_dir.rstrip("/"))
-    with _LOCK:
-        if key not in _BUILDS:
-            persist = spark.conf.get(PERSIST_SETTING, "true").lower() != "false"
-            _BUILDS[key] = Silver(Exports(spark, base_dir), persist=persist)
-        return _BUILDS[key]
-
-
-def exports(spark: SparkSession, base_dir: str) -> Exports:
-    return warehouse(spark, base_dir).exports
-
-
-_CATALOGS: dict[tuple[str, str], object] = {}
-
+    """Silver frames over the exports in ``base_dir`` as they are now."""
+    return Silver(Exports(configure(spark), base_dir))
 
-def catalog_sources(spark: SparkSession, base_dir: str):
-    """The shared catalog-side frames of ``base_dir`` for this session."""
-    from platewise.operators.catalog import CatalogSources
 
-    w = warehouse(spark, base_dir)
-    key = (spark.sparkContext.applicationId + ":" + str(id(spark)), base_dir.rstrip("/"))
-    with _LOCK:
-        if key not in _CATALOGS:
-            _CATALOGS[key] = CatalogSources(w.exports, w.curated_catalog, persist=w.persist)
-        return _CATALOGS[key]
+def catalog_sources(spark: SparkSession, base_dir: str) -> CatalogSources:
+    """Catalog-side frames over the exports in ``base_dir`` as they are now."""
+    silver = warehouse(spark, base_dir)
+    return CatalogSources(silver.exports, silver.curated_catalog)
 
 
 class StoredSilver:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from platewise.operators.dedup import newest_per_key, non_empty
 
@@ -23,7 +24,7 @@ def catalog_load(item_catalog: DataFrame) -> DataFrame:
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.row_index").alias("_row"),
         )
-    except Exception:
+    except AnalysisException:  # rows that don't come from files
         ordered = item_catalog.select("*", F.lit("").alias("_file"), F.monotonically_increasing_id().alias("_row"))
     items = ordered.where(F.col("source_item_id") != COMMENT_KEY)
     newest = newest_per_key(items, ["source_name", "source_item_id"], ["_file", "_row"])
@@ -64,7 +65,7 @@ def square_catalog_flatten(square_catalog: DataFrame) -> DataFrame:
     """Every ITEM variation with its raw item, variation and category names.
 
     The category name is that of the CATEGORY object with the item's
-    category_id, or '' when there is none. A variation listed under several
+    category_id (null if that is null), or '' when there is no such object. A variation listed under several
     items keeps its latest occurrence.
     """
     variations = newest_per_key(_item_variations(square_catalog), ["variation_id"], ["export_pos", "var_pos"])
@@ -74,13 +75,13 @@ def square_catalog_flatten(square_catalog: DataFrame) -> DataFrame:
         ),
         ["category_id"],
     )
-    joined = variations.join(categories.select("category_id", "category_name"), "category_id", "left")
+    joined = variations.join(categories.select("category_id", "category_name", F.lit(True).alias("found")), "category_id", "left")
     return joined.select(
         "variation_id",
         "item_id",
         "item_name",
         "variation_name",
-        F.coalesce(F.col("category_name"), F.lit("")).alias("category_name"),
+        F.when(F.col("found"), F.col("category_name")).otherwise("").alias("category_name"),
     )
 
 

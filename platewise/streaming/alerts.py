@@ -51,7 +51,7 @@ def alert_rules(orders: DataFrame, large_order_cents: int = LARGE_ORDER_CENTS) -
 
 
 def run_alert_stream(
-    spark: SparkSession, base_dir: str, locations: DataFrame, out_dir: str | None = None, files_per_trigger: int | None = 1
+    spark: SparkSession, base_dir: str, locations: DataFrame, out_dir: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Evaluate the rules over everything available and return the alert table."""
     out = out_dir or fresh_dir(spark, "alerts")

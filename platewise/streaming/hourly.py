@@ -1,130 +1,64 @@
 """Hourly completed revenue per location, kept current from a stream of exports.
 
-Orders are re-exported with new states, and files arrive in any order. A
-stateful operator keyed by (source_name, source_order_id) remembers the
-newest element seen (by export position) and what it contributed. When a
-newer element arrives it emits a retraction of the old contribution and the
-new one; older or repeated elements emit nothing. The emitted deltas are
-appended per micro-batch, and the hourly table is their sum per
-(location_name, hour_start), so it equals the batch answer over the same
-input regardless of arrival order.
-
-State lives in the stream's checkpoint (one small row per order), so a
-restart resumes with the state as of the last committed batch.
+Orders are exported again with new states, and files arrive in any order. Each
+micro-batch stores its newest header per order. The hourly table is worked out
+when it is read: the newest stored header of each order counts, at the location
+its key resolves to by then. So a late file, a cancelled order and a location
+that arrives after its orders all give the batch answer over the same input.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
+from platewise.operators.dedup import newest_per_key
 from platewise.session import fresh_dir
-from platewise.streaming.orders import conformed_order_stream
-
-DELTA_SCHEMA = "location_name string, hour_start timestamp, d_revenue long, d_orders long"
-STATE_SCHEMA = "export_file string, export_pos long, counted boolean, location_name string, hour_start timestamp, total long"
-COMPLETED = "completed"
-
-# The state function runs in Python workers, which need not have this package
-# installed; ship this module's code with the task instead of by reference.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def contribution_events(orders: DataFrame) -> DataFrame:
-    """The per-element fields the state keeps: whether it counts, and where."""
-    counted = F.col("accepted") & (F.col("status") == COMPLETED)
-    return orders.select(
-        "source_name",
-        "source_order_id",
-        "export_file",
-        "export_pos",
-        counted.alias("counted"),
-        "location_name",
-        F.date_trunc("hour", "created_at").alias("hour_start"),
-        F.col("total_amount").alias("total"),
-    )
-
-
-_DELTA_COLUMNS = ["location_name", "hour_start", "d_revenue", "d_orders"]
+from platewise.streaming.orders import order_header_stream
 
+ORDER_KEY = ["source_name", "source_order_id"]
+HEADER_SCHEMA = (
+    "source_name string, source_order_id string, source_location_id string, export_file string, export_pos long, "
+    "completed boolean, created_at timestamp, total_amount long"
+)
 
-def newest_contribution(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit retraction and addition deltas when a newer element of an order arrives."""
-    best = None
-    best_pos = None
-    for pdf in batches:
-        files = pdf["export_file"].tolist()
-        positions = pdf["export_pos"].tolist()
-        for i, pos in enumerate(zip(files, positions)):
-            if best_pos is None or pos > best_pos:
-                best, best_pos = (pdf, i), pos
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= best_pos:
-        return
-    pdf, i = best
-    location = pdf["location_name"].iat[i]
-    hour = pdf["hour_start"].iat[i]
-    counted = bool(pdf["counted"].iat[i]) and location is not None and not pd.isna(hour)
-    total = int(pdf["total"].iat[i]) if counted else 0
-    rows = []
-    if old is not None and old[2]:
-        rows.append((old[3], old[4], -int(old[5]), -1))
-    if counted:
-        rows.append((location, hour, total, 1))
-    state.update((best_pos[0], int(best_pos[1]), counted, location if counted else None, hour if counted else None, total))
-    if rows:
-        yield pd.DataFrame.from_records(rows, columns=_DELTA_COLUMNS)
-
-
-def hourly_delta_stream(spark: SparkSession, base_dir: str, locations: DataFrame, files_per_trigger: int | None = None) -> DataFrame:
-    events = contribution_events(conformed_order_stream(spark, base_dir, locations, files_per_trigger))
-    return events.groupBy("source_name", "source_order_id").applyInPandasWithState(
-        newest_contribution, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
+def _header_writer(out_dir: str):
+    """Writes a micro-batch to its own folder, which a replay of the same micro-batch overwrites."""
 
-def _delta_writer(out_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        per_hour = batch.groupBy("location_name", "hour_start").agg(
-            F.sum("d_revenue").alias("d_revenue"), F.sum("d_orders").alias("d_orders")
-        )
-        per_hour.write.mode("overwrite").parquet(f"{out_dir}/deltas/epoch={epoch_id}")
+        newest_per_key(batch, ORDER_KEY).write.mode("overwrite").parquet(f"{out_dir}/headers/epoch={epoch_id}")
 
     return write
 
 
-def hourly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current hourly table: the sum of all deltas, hours with no order left dropped."""
+def hourly_revenue(spark: SparkSession, out_dir: str, locations: DataFrame) -> DataFrame:
+    """The current hourly table over everything stored so far."""
     try:
-        deltas = spark.read.parquet(f"{out_dir}/deltas")
+        stored = spark.read.schema(HEADER_SCHEMA).parquet(f"{out_dir}/headers")
     except AnalysisException:
-        return spark.createDataFrame([], "location_name string, hour_start timestamp, revenue bigint, orders bigint")
-    agg = deltas.groupBy("location_name", "hour_start").agg(
-        F.sum("d_revenue").cast("long").alias("revenue"), F.sum("d_orders").cast("long").alias("orders")
+        stored = spark.createDataFrame([], HEADER_SCHEMA)
+    places = locations.select("source_name", "source_location_id", F.col("name").alias("location_name"))
+    counted = newest_per_key(stored, ORDER_KEY).where("completed").join(places, ["source_name", "source_location_id"])
+    return counted.groupBy("location_name", F.date_trunc("hour", "created_at").alias("hour_start")).agg(
+        F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
-    return agg.where(F.col("orders") != 0)
 
 
 def run_hourly_stream(
-    spark: SparkSession, base_dir: str, locations: DataFrame, out_dir: str | None = None, files_per_trigger: int | None = 1
+    spark: SparkSession, base_dir: str, locations: DataFrame, out_dir: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Process everything available, then return the hourly table."""
     out = out_dir or fresh_dir(spark, "hourly-stream")
+    completed = (F.size("violations") == 0) & (F.col("status") == "completed")
+    headers = order_header_stream(spark, base_dir, files_per_trigger).withColumn("completed", completed)
     query = (
-        hourly_delta_stream(spark, base_dir, locations, files_per_trigger)
-        .writeStream.foreachBatch(_delta_writer(out))
+        headers.select(*[part.split()[0] for part in HEADER_SCHEMA.split(", ")])
+        .writeStream.foreachBatch(_header_writer(out))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return hourly_revenue(spark, out)
+    return hourly_revenue(spark, out, locations)

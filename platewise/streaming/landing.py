@@ -37,8 +37,12 @@ def stream_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parque[t]"
 
 
+# Files are read however old they are: vendors deliver some exports weeks late.
+MAX_FILE_AGE = "36500d"
+
+
 def export_stream(spark: SparkSession, base_dir: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema_of(table))
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", MAX_FILE_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(stream_path(base_dir, table))
@@ -94,7 +98,7 @@ def compact(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_raw(spark, path)
 
 
-def run_landing_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+def run_landing_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Land everything available through the stream, then write and return the raw table."""
     out = out_dir or fresh_dir(spark, "raw-stream")
     query = start_landing(spark, base_dir, out, f"{out}/_checkpoint", files_per_trigger)

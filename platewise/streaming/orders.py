@@ -30,13 +30,18 @@ ORDER_EVENT_COLUMNS = (
 )
 
 
-def conformed_order_stream(spark: SparkSession, base_dir: str, locations: DataFrame, files_per_trigger: int | None = None) -> DataFrame:
-    """Every arriving order element, conformed, with its location resolved and acceptance flag."""
+def order_header_stream(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Every arriving order element, conformed; its location is still a key."""
     parts = []
     for source, table, id_col, _ in V.ORDER_SOURCES:
         elements = export_stream(spark, base_dir, table, files_per_trigger).where(non_empty(F.col(id_col)))
         parts.append(V.headers_for(source, elements))
-    heads = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def conformed_order_stream(spark: SparkSession, base_dir: str, locations: DataFrame, files_per_trigger: int | None = None) -> DataFrame:
+    """Every arriving order element, conformed, with its location resolved and acceptance flag."""
+    heads = order_header_stream(spark, base_dir, files_per_trigger)
     locs = locations.select(
         "source_name",
         "source_location_id",

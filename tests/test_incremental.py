@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from platewise.operators.silver import Silver
 from platewise.plans import incremental as I
+from platewise.plans.landing import land_exports, raw_exports
+from platewise.plans.rebuild import rebuild, stored_silver
 from platewise.plans.upserts import DATED_TABLES, export_date
 from platewise.sources import raw as R
 from platewise.sources.exports import SCHEMAS, Exports
@@ -25,21 +30,45 @@ def _same(a, b):
 def test_incremental_upsert_resumes_and_matches_rebuild(spark, tiny_dir):
     exports = Exports(spark, tiny_dir)
     state = tempfile.mkdtemp(prefix="inc-", dir="/tmp")
-    counts = I.export_date_counts(exports)
-    dates = sorted(counts)
-    first = I.apply_batches(spark, exports, state, max_batches=20, dates=counts)
-    assert first == dates[:20]
-    # a restart skips what was applied and continues with the next dates;
-    # a tiny file size spreads each date over several files
-    second = I.apply_batches(spark, exports, state, max_batches=20, dates=counts, rows_per_file=3)
-    assert second == dates[20:40]
-    result = I.run_to_completion(spark, exports, state, batches_per_run=100)
-    assert I.apply_batches(spark, exports, state, dates=counts) == []
+    first = I.apply_files(spark, exports, state, max_files=100)
+    assert len(first) == 100
+    # a restart skips what was applied and continues with the next files
+    assert not set(first) & set(I.apply_files(spark, exports, state, max_files=100))
+    result = I.run_to_completion(spark, exports, state)
+    assert I.apply_files(spark, exports, state) == []
     expected = Silver(exports)
     _same(result, expected.orders)
     _same(I.current_lines(spark, state), expected.order_items)
 
 
+def test_late_and_undated_files_are_applied(spark, tiny_dir):
+    exports = Exports(spark, tiny_dir)
+    orders = exports["square_orders"]
+    # Made up for the test: each day's file comes in two parts, the second of them late and without a date.
+    late = F.xxhash64("id") % 2 == 0
+    renamed = orders.where(late).withColumn("export_file", F.concat(F.lit("zz-"), F.substring(F.md5("export_file"), 1, 1)))
+    before = exports.with_tables(square_orders=orders.where(~late))
+    after = exports.with_tables(square_orders=orders.where(~late).unionByName(renamed))
+    state = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    I.run_to_completion(spark, before, state)
+    _same(I.run_to_completion(spark, after, state), Silver(after).orders)
+
+
+def test_a_second_rebuild_replaces_the_first(spark, tiny_dir):
+    exports = Exports(spark, tiny_dir)
+    out = tempfile.mkdtemp(prefix="silver-", dir="/tmp")
+    part = exports.with_tables(square_orders=exports["square_orders"].limit(10))
+    assert rebuild(spark, part, out).where("source_name = 'square'").count() <= 10
+    _same(rebuild(spark, exports, out), Silver(exports).orders)
+    assert stored_silver(spark, out)["rejects"].count() == Silver(exports).rejects.count()
+
+
+def test_silver_from_the_raw_table_equals_a_rebuild(spark, tiny_dir):
+    exports = Exports(spark, tiny_dir)
+    landed = land_exports(spark, exports)
+    _same(Silver(raw_exports(spark, landed, exports)).order_items, Silver(exports).order_items)
+
+
 def _split_copy(spark, source_dir: str, target: str) -> None:
     """Copy the export tables into folders of files, the early half first."""
     for table in SCHEMAS:
@@ -64,6 +93,9 @@ def test_landing_stream_restarts_without_loss_or_doubles(spark, tiny_dir):
     out = f"{work}/raw"
     run_landing_stream(spark, exports_dir, out, files_per_trigger=2)
     _add_late_files(spark, tiny_dir, exports_dir)
+    for name in glob.glob(f"{exports_dir}/*/*.parquet"):  # files can be much older than those read before
+        if os.path.getmtime(name) > time.time() - 30:
+            os.utime(name, (0, time.time() - 30 * 86400))
     landed = run_landing_stream(spark, exports_dir, out, files_per_trigger=2)
     _same(landed, R.land(Exports(spark, tiny_dir)))
 

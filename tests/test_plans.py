@@ -7,8 +7,12 @@ import io
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
+from platewise.functions.zones import zone_or_utc
+from platewise.operators.analytics import payment_retry_orders
 from platewise.plans import jobs
+from platewise.sources.exports import SCHEMAS
 
 
 def plan_text(df) -> str:
@@ -45,7 +49,6 @@ def test_newest_element_scan_reads_only_needed_columns(spark, tiny_dir):
     from platewise.operators.silver import Silver
     from platewise.sources.exports import Exports
 
-    spark.catalog.clearCache()  # a cached full build would otherwise stand in for the plan
     text = plan_text(sales_by_location(Silver(Exports(spark, tiny_dir)).gold_orders))
     square_scan = [line for line in text.splitlines() if line.startswith("ReadSchema: struct<id:string,location_id")]
     assert square_scan, text
@@ -63,3 +66,40 @@ def test_raw_scan_prunes_partitions(spark, tiny_dir, tmp_path):
     text = plan_text(raw_scan(read_raw(spark, path), "order", "toast"))
     assert "PartitionFilters: [isnotnull(entity_type" in text
     assert "(entity_type#" in text and "= order)" in text
+
+
+def test_one_vendors_orders_read_only_its_tables(spark, tiny_dir):
+    jobs.gold_orders(spark, tiny_dir).count()
+    plan = jobs.orders_square(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "order_fulfillment_method" not in plan and "restaurantGuid" not in plan
+
+
+def test_new_files_show_in_the_next_answer(spark, tiny_dir, tmp_path):
+    for table in SCHEMAS:
+        spark.read.parquet(f"{tiny_dir}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    before = jobs.orders_square(spark, str(tmp_path)).count()
+    more = spark.read.parquet(f"{tiny_dir}/square_orders.parquet").withColumn("id", F.concat("id", F.lit("-new")))
+    more.write.mode("append").parquet(f"{tmp_path}/square_orders.parquet")
+    assert jobs.orders_square(spark, str(tmp_path)).count() > before
+
+
+def test_adhoc_queries_are_checked_by_what_they_read(spark, tiny_dir):
+    run = lambda sql: jobs.adhoc_sql(spark, tiny_dir, sql)
+    assert run("SELECT count(*) AS n FROM orders WHERE status <> 'update'").first()["n"] > 0
+    assert run("WITH a AS (SELECT * FROM ai_orders) SELECT count(*) AS n FROM a").first()["n"] > 0
+    for sql in (
+        f"SELECT * FROM orders JOIN parquet.`{tiny_dir}/chat_messages.parquet` ON true",
+        "SELECT (SELECT max(x) FROM secrets) FROM orders",
+        "DROP TABLE orders",
+        "WITH a AS (SELECT 1) INSERT INTO orders SELECT * FROM a",
+    ):
+        with pytest.raises(ValueError, match="refused"):
+            run(sql)
+
+
+def test_wrong_zone_names_and_repeated_payments(spark):
+    zones = spark.createDataFrame([("Europe/Paris",), ("localtime",), ("Factory",), ("",), (None,)], "z string")
+    assert [r[0] for r in zones.select(zone_or_utc(F.col("z"))).collect()] == ["Europe/Paris", "UTC", "UTC", "UTC", "UTC"]
+    rows = [("p1", "o1", "FAILED", "a", 0), ("p1", "o1", "FAILED", "b", 0), ("p2", "o2", "FAILED", "a", 1), ("p3", "o2", "COMPLETED", "a", 2)]
+    payments = spark.createDataFrame(rows, "id string, order_id string, status string, export_file string, export_pos long")
+    assert [tuple(r) for r in payment_retry_orders(payments).collect()] == [("o2", 2, 1, 0, "COMPLETED")]
