@@ -8,6 +8,7 @@ quantile of the strengths becomes the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from operator import eq
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ MAX_LABELLED = 10_000
 PAIRS = 100_000
 # Score of a document whose strength is the threshold.
 THRESHOLD = 0.7
+MEASURES = 12
 SIGNS = np.frombuffer(b"#$%&*+/<=>@[\\]^_{|}~", np.uint8)
 
 
@@ -36,7 +38,7 @@ def measures(text: str | None) -> list[float]:
     data = (text or "").encode()
     words = data.split()
     if not words:
-        return [0.0] * 12
+        return [0.0] * MEASURES
     counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     letters = counts[65:91].sum() + counts[97:123].sum() + counts[192:].sum() + 1
     n, lines = len(words), [line for line in data.split(b"\n") if line.strip()]
@@ -56,15 +58,19 @@ def measures(text: str | None) -> list[float]:
     ]
 
 
-def fit(texts: list[str | None], good: np.ndarray, seed: int = 7) -> Ranking:
+def measure_all(texts: Iterable[str | None]) -> np.ndarray:
+    """One row of measures for each text."""
+    return np.array([measures(text) for text in texts], float).reshape(-1, MEASURES)
+
+
+def fit(values: np.ndarray, good: np.ndarray, seed: int = 7) -> Ranking:
     """Weights by Newton's method on preference pairs; the cutoff is the quantile of strengths that leaves out as many as are bad."""
-    values = np.array([measures(text) for text in texts]).reshape(len(texts), -1)
-    centre, scale = values.mean(axis=0), values.std(axis=0) + 1e-6
-    values = (values - centre) / scale
     winners, losers = np.flatnonzero(good), np.flatnonzero(~good)
-    weights = np.zeros(values.shape[1])
+    weights = np.zeros(MEASURES)
     if not len(winners) or not len(losers):
-        return Ranking(centre, scale, weights, -np.inf if len(winners) else np.inf)
+        return Ranking(weights, weights + 1, weights, np.inf if len(losers) else -np.inf)
+    centre, scale = values.mean(axis=0), values.std(axis=0) + 1e-6
+    values = (values - centre) / scale
     random = np.random.default_rng(seed)
     gaps = values[random.choice(winners, PAIRS)] - values[random.choice(losers, PAIRS)]
     for _ in range(15):
@@ -72,14 +78,13 @@ def fit(texts: list[str | None], good: np.ndarray, seed: int = 7) -> Ranking:
         slope = gaps.T @ lost / PAIRS - 1e-3 * weights
         curve = (gaps * (lost * (1 - lost))[:, None]).T @ gaps / PAIRS + 1e-3 * np.eye(len(weights))
         weights = weights + np.linalg.solve(curve, slope)
-    between = (len(losers) - 0.5) / (len(texts) - 1)
+    between = (len(losers) - 0.5) / (len(values) - 1)
     return Ranking(centre, scale, weights, float(np.quantile(values @ weights, between)))
 
 
-def scores(texts: list[str | None], model: Ranking) -> np.ndarray:
+def scores(texts: Iterable[str | None], model: Ranking) -> np.ndarray:
     """Scores from 0 to 1; ``THRESHOLD`` at the cutoff."""
-    values = np.array([measures(text) for text in texts]).reshape(len(texts), -1)
-    over = (values - model.centre) / model.scale @ model.weights - model.cutoff
+    over = (measure_all(texts) - model.centre) / model.scale @ model.weights - model.cutoff
     return 1 / (1 + np.exp(-np.clip(over + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
@@ -92,9 +97,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABE
 
 
 def fit_ranking(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> Ranking:
-    """The model fitted on a bounded sample of ``labels`` (doc_id, quality 0 or 1). Without labels of both kinds all scores are equal."""
-    sample = labelled_sample(docs, labels, max_rows).toPandas()
-    return fit(sample["text"].tolist(), sample["good"].to_numpy(bool))
+    """The model fitted on a bounded sample of ``labels`` (doc_id, quality 0 or 1).
+
+    Texts are measured where they are; only the measures reach the driver.
+    Without bad documents all are kept, without good ones none.
+    """
+
+    def measured(batches):
+        for batch in batches:
+            yield pd.DataFrame({"values": list(measure_all(batch["text"])), "good": batch["good"]})
+
+    sample = labelled_sample(docs, labels, max_rows).mapInPandas(measured, "values array<double>, good boolean").collect()
+    return fit(np.array([r["values"] for r in sample]), np.array([r["good"] for r in sample], bool))
 
 
 def score_column(model: Ranking, text: Column) -> Column:

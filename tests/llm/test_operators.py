@@ -225,7 +225,7 @@ def test_quality_and_language_on_held_out_texts(spark):
     rng = random.Random(11)
     good = [sentence(rng, 80) + "." for _ in range(60)]
     bad = ["spam $$$ " * rng.randrange(20, 60) for _ in range(30)]
-    model = quality_ranking.fit(good[:40] + bad[:20], np.array([True] * 40 + [False] * 20))
+    model = quality_ranking.fit(quality_ranking.measure_all(good[:40] + bad[:20]), np.array([True] * 40 + [False] * 20))
     rows = {r["doc_id"]: r for r in quality_ranking.score_quality(table(spark, good[40:] + bad[20:] + ODD), model).collect()}
     assert [rows[i]["predicted"] for i in range(30)] == [1] * 20 + [0] * 10
     assert len(rows) == 30 + len(ODD) and all(0 <= r["score"] <= 1 for r in rows.values())
