@@ -378,3 +378,32 @@ def payment_retry_orders(payments: DataFrame) -> DataFrame:
         F.max_by("status", F.struct("export_file", "export_pos")).alias("last_status"),
     )
     return agg.where(F.col("attempts") > 1)
+
+
+def item_pairs(gold_items: DataFrame, statuses: Sequence[str] = COMPLETED) -> DataFrame:
+    """Items bought together, with how often, and the lift over chance.
+
+    Pairs are made inside each order from its distinct item names, so their
+    number is bounded by the orders' own sizes; they are counted before the shuffle.
+    """
+    named = completed_lines(gold_items, statuses).where(F.col("item_name") != "")
+    baskets = named.groupBy("order_id").agg(F.array_sort(F.collect_set("item_name")).alias("names"))
+    sold = baskets.select(F.explode("names").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
+    after = F.transform("names", lambda a, i: F.transform(F.slice("names", i + 2, F.size("names")), lambda b: F.struct(a.alias("item_a"), b.alias("item_b"))))
+    pairs = baskets.select(F.inline(F.flatten(after))).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    total = baskets.agg(F.count_if(F.size("names") > 0)).scalar()
+    both = pairs.join(sold.select(F.col("item").alias("item_a"), F.col("orders").alias("orders_a")), "item_a").join(
+        sold.select(F.col("item").alias("item_b"), F.col("orders").alias("orders_b")), "item_b"
+    )
+    lift = F.col("orders_together") * total / (F.col("orders_a") * F.col("orders_b"))
+    return both.select("item_a", "item_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def order_line_totals(gold_orders: DataFrame, gold_items: DataFrame) -> DataFrame:
+    """Every gold order with the number, units and total of its lines; 0 for an order without lines."""
+    lines = gold_items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("total_price").alias("lines_total")
+    )
+    order = ("source_name", "source_order_id", "location_name", "created_at", "status", "total_amount")
+    sums = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("lines", "units", "lines_total")]
+    return gold_orders.join(lines, "order_id", "left").select(*order, *sums)

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.sql_audit import audit_label
+from platewise.functions.sql_audit import ALLOWED_TABLES, audit_label
 from platewise.operators.ranking import rank_within
+from platewise.operators.silver import GOLD_ITEM_COLUMNS, GOLD_ORDER_COLUMNS
+from platewise.operators.vendors import METADATA_COLUMNS
 
 ROLES = ("user", "ai")
 MESSAGE_COLUMNS = ("message_id", "conversation_id", "account_id", "role", "content", "created_at")
@@ -108,3 +110,21 @@ def sql_log_audit(messages: DataFrame) -> DataFrame:
     """Label every logged SQL text with the first read-only rule it fails."""
     logged = messages.where(F.col("metadata.sql").isNotNull())
     return logged.select("message_id", "conversation_id", audit_label(F.col("metadata.sql")).alias("label"))
+
+
+def schema_usage(messages: DataFrame) -> DataFrame:
+    """How many valid logged queries name each table and field, and when last; names never used have 0.
+
+    A name counts once per message, as a whole word in any case.
+    """
+    gold = {*GOLD_ORDER_COLUMNS, *GOLD_ITEM_COLUMNS}
+    names = [("table", name, name.startswith("ai_")) for name in ALLOWED_TABLES]
+    names += [("field", name, name in gold) for name in sorted(gold.union(METADATA_COLUMNS))]
+    known = messages.sparkSession.createDataFrame(names, "kind string, name string, in_gold boolean")
+    sql = F.col("metadata.sql")
+    words = F.array_distinct(F.transform(F.regexp_extract_all(sql, F.lit("[A-Za-z0-9_]+"), F.lit(0)), F.lower))
+    used = messages.where(audit_label(sql) == "valid").select(F.explode(words).alias("name"), "created_at")
+    counts = used.groupBy("name").agg(F.count(F.lit(1)).alias("queries"), F.max("created_at").alias("last_used"))
+    return known.join(counts, "name", "left").select(
+        "kind", "name", "in_gold", F.coalesce("queries", F.lit(0).cast("long")).alias("queries"), "last_used"
+    )

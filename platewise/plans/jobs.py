@@ -16,6 +16,7 @@ from platewise.functions import normalize as N
 from platewise.operators import analytics as A
 from platewise.operators import catalog as C
 from platewise.operators import chat as CH
+from platewise.operators import refunds as RF
 from platewise.operators import vendors as V
 from platewise.plans.warehouse import catalog_sources, warehouse
 from platewise.session import fresh_dir
@@ -418,6 +419,14 @@ def gold_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return df
 
 
+def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store silver and both gold tables; return each stored gold order with the totals of its stored lines."""
+    from platewise.plans.rebuild import publish
+
+    gold = publish(spark, _w(spark, base_dir).exports)
+    return A.order_line_totals(gold["ai_orders"], gold["ai_order_items"])
+
+
 def _go(spark, base_dir):
     return _w(spark, base_dir).gold_orders
 
@@ -514,6 +523,25 @@ def payment_retry_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.payment_retry_orders(_w(spark, base_dir).exports["square_payments"])
 
 
+def item_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.item_pairs(_gi(spark, base_dir))
+
+
+def net_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue after refunds; refunds that lead to no completed order are written aside."""
+    w = _w(spark, base_dir)
+    args = (w.gold_orders, w.exports["square_refunds"], w.exports["square_payments"])
+    _written(RF.unmatched_refunds(*args), fresh_dir(spark, "unmatched-refunds"))
+    return RF.net_revenue(*args)
+
+
+def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Square orders whose payments don't fit; completed payments that name no order are written aside."""
+    exports = _w(spark, base_dir).exports
+    _written(RF.payments_without_order(exports["square_payments"]), fresh_dir(spark, "payments-without-order"))
+    return RF.payment_reconciliation(orders_square(spark, base_dir), exports["square_payments"], exports["square_refunds"])
+
+
 def local_hour_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.local_hour_sales(_w(spark, base_dir).orders_enriched)
 
@@ -593,6 +621,11 @@ def sql_log_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return CH.sql_log_audit(messages)
 
 
+def schema_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, messages = _chat(spark, base_dir)
+    return CH.schema_usage(messages)
+
+
 # ------------------------------------------------------------ streaming
 
 def ingest_incremental(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -697,9 +697,57 @@ FROM allv""",
 }
 
 
+def _settled(table: str, columns: str) -> str:
+    return f"SELECT {columns} FROM ({newest(table, 'id')}) WHERE status = 'COMPLETED'"
+
+
+REFUND_BODIES: dict[str, str] = {
+    "gold_publish": """SELECT o.source_name, o.source_order_id, o.location_name, o.created_at, o.status, o.total_amount,
+  count(i.order_id) AS lines, CAST(coalesce(sum(i.quantity), 0) AS BIGINT) AS units,
+  CAST(coalesce(sum(i.total_price), 0) AS BIGINT) AS lines_total
+FROM gold_orders o LEFT JOIN gold_order_items i USING (order_id) GROUP BY ALL""",
+    "item_pairs": """SELECT item_a, item_b, n AS orders_together, a.orders AS orders_a, b.orders AS orders_b,
+  n * (SELECT count(DISTINCT order_id) FROM gold_order_items WHERE order_status = 'completed' AND item_name <> '')
+    / (a.orders * b.orders) AS lift
+FROM (
+  SELECT x.item_name AS item_a, y.item_name AS item_b, count(DISTINCT order_id) AS n
+  FROM gold_order_items x JOIN gold_order_items y USING (order_id)
+  WHERE x.order_status = 'completed' AND x.item_name <> '' AND x.item_name < y.item_name GROUP BY ALL
+)
+JOIN (SELECT item_name, count(DISTINCT order_id) AS orders FROM gold_order_items WHERE order_status = 'completed' GROUP BY ALL) a
+  ON a.item_name = item_a
+JOIN (SELECT item_name, count(DISTINCT order_id) AS orders FROM gold_order_items WHERE order_status = 'completed' GROUP BY ALL) b
+  ON b.item_name = item_b""",
+    "net_revenue": f"""SELECT location_name, CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS orders,
+  CAST(sum(total_amount) AS BIGINT) AS gross_revenue, CAST(sum(back) AS BIGINT) AS refunds,
+  CAST(sum(total_amount) - sum(back) AS BIGINT) AS net_revenue
+FROM (
+  SELECT *, CASE WHEN source_name = 'square' THEN coalesce((
+    SELECT sum(r.amount) FROM ({_settled("square_refunds", "payment_id, amount_money.amount AS amount")}) r
+    JOIN ({newest("square_payments", "id")}) p ON p.id = r.payment_id WHERE p.order_id = g.source_order_id), 0) ELSE 0 END AS back
+  FROM gold_orders g WHERE status = 'completed'
+) GROUP BY ALL""",
+    "payment_reconciliation": f"""SELECT * FROM (
+  SELECT coalesce(o.source_order_id, p.order_id) AS source_order_id,
+    CASE WHEN o.source_order_id IS NULL THEN 'no_order'
+         WHEN o.status <> 'completed' AND coalesce(collected, 0) > coalesce(refunded, 0) THEN 'not_returned'
+         WHEN o.status = 'completed' AND coalesce(collected, 0) < o.total_amount THEN 'underpaid'
+         WHEN o.status = 'completed' AND coalesce(collected, 0) - coalesce(refunded, 0) > o.total_amount THEN 'overpaid' END AS finding,
+    o.status, o.total_amount, CAST(coalesce(collected, 0) AS BIGINT) AS collected, CAST(coalesce(refunded, 0) AS BIGINT) AS refunded
+  FROM (SELECT * FROM orders WHERE source_name = 'square') o FULL JOIN (
+    SELECT order_id, sum(coalesce(paid, 0)) AS collected, sum(coalesce(back, 0)) AS refunded
+    FROM ({_settled("square_payments", "id, order_id, total_money.amount AS paid")})
+    LEFT JOIN (SELECT payment_id, sum(amount) AS back FROM ({_settled("square_refunds", "payment_id, amount_money.amount AS amount")}) GROUP BY 1)
+      ON payment_id = id
+    WHERE order_id <> '' GROUP BY 1
+  ) p ON p.order_id = o.source_order_id
+) WHERE finding IS NOT NULL""",
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Self-contained DuckDB statements, by job name."""
-    out = {name: _with(body) for name, body in BODIES.items()}
+    out = {name: _with(body) for name, body in (BODIES | REFUND_BODIES).items()}
     out.update(CHAT_BODIES)
     out.update(VALUE_MAP_BODIES)
     for name, body in CATALOG_BODIES.items():

@@ -57,6 +57,10 @@ SCHEMAS: dict[str, str] = {
         f"cash_details STRUCT<buyer_supplied_money: {MONEY}, change_back_money: {MONEY}>, "
         f"wallet_details STRUCT<status: STRING, brand: STRING>, {_POS}"
     ),
+    "square_refunds": (
+        "id STRING, payment_id STRING, location_id STRING, created_at STRING, updated_at STRING, status STRING, "
+        f"amount_money {MONEY}, reason STRING, {_POS}"
+    ),
     "doordash_orders": (
         "external_delivery_id STRING, store_id STRING, created_at STRING, pickup_time STRING, "
         "delivery_time STRING, order_status STRING, order_fulfillment_method STRING, order_subtotal BIGINT, "

@@ -106,3 +106,23 @@ def test_message_intake_and_index(spark):
     assert (index["c1"]["rank"], index["c2"]["rank"]) == (1, 2)
     context = CH.conversation_context(acc, 1).where(F.col("conversation_id") == "c2").collect()
     assert [r["message_id"] for r in context] == ["m8"]
+
+
+def test_schema_usage_counts_whole_words_once_per_valid_message(spark):
+    from platewise.operators.chat import schema_usage
+
+    # Made up for the test: logged queries, one of them not read-only.
+    texts = [
+        ("SELECT Total_Amount, total_amount FROM ai_orders", 1),
+        ("select total_amounts, status from ai_orders", 2),
+        ("DELETE FROM ai_orders", 3),
+        (None, 4),
+    ]
+    rows = [((sql, None), dt.datetime(2025, 1, day)) for sql, day in texts]
+    messages = spark.createDataFrame(rows, "metadata struct<sql: string, chart: string>, created_at timestamp")
+    found = {(r["kind"], r["name"]): (r["in_gold"], r["queries"], r["last_used"]) for r in schema_usage(messages).collect()}
+    assert found["table", "ai_orders"] == (True, 2, dt.datetime(2025, 1, 2))
+    assert found["field", "total_amount"] == (True, 1, dt.datetime(2025, 1, 1))
+    assert found["field", "status"][1] == 1
+    assert found["table", "orders"] == (False, 0, None)
+    assert len([name for kind, name in found if kind == "table"]) == 5

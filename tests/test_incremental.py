@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platewise.operators.silver import Silver
 from platewise.plans import incremental as I
 from platewise.plans.landing import land_exports, raw_exports
-from platewise.plans.rebuild import rebuild, stored_silver
+from platewise.plans.rebuild import publish, rebuild, stored_silver
 from platewise.plans.upserts import DATED_TABLES, export_date
 from platewise.sources import raw as R
 from platewise.sources.exports import SCHEMAS, Exports
@@ -162,3 +162,13 @@ def test_table_upsert_equals_separate_builds(spark, tiny_dir):
     _same(merged, expected)
     keys = merged.select("source_name", "source_order_id")
     assert keys.count() == keys.distinct().count()
+
+
+def test_publishing_again_replaces_the_gold_tables(spark, tiny_dir):
+    exports = Exports(spark, tiny_dir)
+    out = tempfile.mkdtemp(prefix="gold-", dir="/tmp")
+    publish(spark, exports.with_tables(square_orders=exports["square_orders"].limit(10)), out)
+    gold = publish(spark, exports, out)
+    expected = Silver(exports)
+    _same(gold["ai_orders"], expected.gold_orders)
+    _same(spark.table("ai_order_items"), expected.gold_order_items)
