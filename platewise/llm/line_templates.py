@@ -65,7 +65,7 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = found.groupBy("key").agg(F.countDistinct("content").alias("n"))
     firsts = found.groupBy("key").agg(F.min("doc_id").alias("first_id"))
     recurring = counts.where(F.col("n") >= min_documents).join(firsts, "key").select("key", "first_id")
-    return found.join(recurring, "key").select("doc_id", "at", F.array_join("template", " ").alias("template"), "first_id")
+    return found.join(broadcast_if_small(recurring), "key").select("doc_id", "at", F.array_join("template", " ").alias("template"), "first_id")
 
 
 def drop_recurring_lines(
