@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators.silver import Silver
@@ -38,7 +39,10 @@ def check_query(spark: SparkSession, sql: str) -> None:
     Spark's own parser names the statement and the relations in it, so a file
     read by path is seen as what it is and words inside literals don't matter.
     """
-    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    except ParseException as error:
+        raise ValueError("refused query: it isn't one valid SQL statement") from error
     names = set(VIEWS)
     statement = plan
     if plan.getClass().getSimpleName() == "UnresolvedWith":

@@ -56,6 +56,16 @@ def test_adhoc_sql_runs_read_only_queries_and_refuses_others(spark, small_dir):
         jobs.adhoc_sql(spark, small_dir, "DROP TABLE orders")
     with pytest.raises(ValueError):
         jobs.adhoc_sql(spark, small_dir, "SELECT * FROM orders; DELETE FROM orders")
+    file = f"parquet.`{small_dir}/chat_messages.parquet`"
+    columns = ", ".join(f"order_id AS c{i}" for i in range(60))
+    for hidden in (
+        f"SELECT * FROM orders JOIN {file} ON true",
+        f"SELECT {columns}, (SELECT max(content) FROM {file}) AS x FROM orders",
+        f"WITH a AS (SELECT content FROM {file}) SELECT * FROM a, orders",
+        f"SELECT * FROM orders WHERE status IN (SELECT role FROM {file})",
+    ):
+        with pytest.raises(ValueError):
+            jobs.adhoc_sql(spark, small_dir, hidden)
 
 
 def test_raw_version_changes_matches_plain_python(spark, small_dir):

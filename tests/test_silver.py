@@ -220,7 +220,7 @@ def test_gold_from_stored_tables_equals_in_plan_views(spark, small_dir, tmp_path
 
     build = Silver(Exports(spark, small_dir))
     out = str(tmp_path / "silver")
-    rebuild(spark, build.exports, out_path=out, silver=build)
+    rebuild(spark, build.exports, out_path=out)
     tables = stored_silver(spark, out)
     orders = gold_orders_from(tables["orders"], tables["locations"])
     items = gold_order_items_from(tables["order_items"], tables["orders"], tables["locations"])
@@ -236,7 +236,7 @@ def test_questions_on_stored_silver_match_the_in_plan_build(spark, small_dir, tm
 
     build = Silver(Exports(spark, small_dir))
     out = str(tmp_path / "silver2")
-    rebuild(spark, build.exports, out_path=out, silver=build)
+    rebuild(spark, build.exports, out_path=out)
     stored = StoredSilver(spark, out)
     for got, want in (
         (A.sales_by_location(stored.gold_orders), A.sales_by_location(build.gold_orders)),
