@@ -18,13 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.common import store
+from platewise.llm.common import broadcast_if_small, store
 from platewise.llm.suffix_order import starts_of_repeats
 
 LENGTH = 200
 # Bytes of the short strings that are hashed.
 GRAM = 32
-# Stretches of one name that are compared in one block; beyond, their strings are counted by digest.
+# Stretches of one name that are compared in one block; beyond, they are dealt out to several groups.
 MAX_GROUP = 4000
 BLOCK_BYTES = 400_000
 # A byte that no UTF-8 text has.
@@ -164,19 +164,34 @@ def _by_name(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield part.reset_index(drop=True)
 
 
-def _repeats_by_digest(stretched: DataFrame, length: int) -> DataFrame:
-    """The same for names with very many stretches: counts digests, so that no group meets in one task.
+def _repeats_of_frequent(stretched: DataFrame, length: int, max_group: int) -> DataFrame:
+    """The same for names with very many stretches, which never meet in one task.
 
-    Stretches with equal bytes count as one piece; only the strings of different pieces are counted one by one.
+    Stretches with equal bytes count as one piece. The pieces of a name are dealt
+    out to groups of about ``max_group``, compared like any other. If a name has
+    several groups, its strings are also counted by digest, to find those that
+    start once in their group and again in another.
     """
     piece = F.md5("data").alias("piece")
-    pieces = store(stretched.groupBy(piece).agg(F.count("*").alias("copies"), F.first("data").alias("data")), "pieces")
+    pieces = store(stretched.groupBy("name", piece).agg(F.count("*").alias("copies"), F.first("data").alias("data")), "pieces")
+    groups = pieces.groupBy("name").agg(F.ceil(F.count("*") / max_group).alias("groups"))
+    dealt = pieces.join(broadcast_if_small(groups), "name").withColumn("name", F.xxhash64("name", F.pmod(F.xxhash64("piece"), "groups")))
+    runs = _repeats_in_blocks(dealt.select("name", F.col("piece").alias("doc_id"), F.lit(0).alias("first"), "data"), length)
+    by_piece = runs.groupBy(F.col("doc_id").alias("piece")).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    whole = F.array(F.struct(F.lit(0).alias("first"), (F.length("data") - length).alias("last")))
+    known = F.when(F.col("copies") > 1, whole).otherwise(F.coalesce("runs", F.slice(whole, 1, 0)))
+    marked = store(dealt.join(by_piece, "piece", "left").select("piece", "groups", "data", known.alias("runs")), "marked")
+
     starts = F.explode(F.sequence(F.lit(0), F.length("data") - length)).alias("at")
-    strings = pieces.select("piece", "copies", "data", starts).withColumn("digest", F.md5(F.substring(F.col("data"), F.col("at") + 1, F.lit(length))))
-    repeated = strings.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    single = strings.where("copies = 1").select("piece", "at", "digest").join(repeated, "digest").select("piece", F.col("at").alias("from"), F.col("at").alias("to"))
-    several = pieces.where("copies > 1").select("piece", F.lit(0).alias("from"), (F.length("data") - length).alias("to"))
-    found = stretched.select("doc_id", "first", piece).join(single.unionByName(several), "piece")
+    strings = marked.where("groups > 1").select("piece", "data", "runs", starts).select(
+        "piece", "at",
+        F.md5(F.substring(F.col("data"), F.col("at") + 1, F.lit(length))).alias("digest"),
+        F.exists("runs", lambda run: F.col("at").between(run["first"], run["last"])).alias("known"),
+    )
+    again = strings.groupBy("digest").agg(F.count("*").alias("n"), F.every("known").alias("known")).where("n > 1 and not known").select("digest")
+    across = strings.where("not known").join(again, "digest").select("piece", F.col("at").alias("from"), F.col("at").alias("to"))
+    within = marked.select("piece", F.inline("runs").alias("from", "to"))
+    found = stretched.select("doc_id", "first", piece).join(within.unionByName(across), "piece")
     return found.select("doc_id", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
 
 
@@ -189,7 +204,7 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, ma
     frequent = places.where(F.col("n") > max_group)
     if frequent.isEmpty():
         return found
-    return found.unionByName(_repeats_by_digest(_with_bytes(texts, frequent, length), length))
+    return found.unionByName(_repeats_of_frequent(_with_bytes(texts, frequent, length), length, max_group))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
