@@ -1,8 +1,8 @@
 """Dropping lines that recur across documents, by a log-template tree.
 
 A line goes down a tree of fixed depth: its number of words, then its first
-words. In the leaf it reaches, words that few of the leaf's documents have at
-the same place are variable fields. What stays is the line's template. A
+words. In the leaf it reaches, words that are rare at their place beside the
+line's other words are variable fields. What stays is the line's template. A
 template found in many different documents is boilerplate, such as a licence
 note or a page footer, whatever stands in its fields.
 """
@@ -38,34 +38,61 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.where(F.trim("line") != "").select("doc_id", "content", "at", F.inline(leaf))
 
 
-def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(doc_id, at, template, first_id): the lines whose template is in ``min_documents`` different texts or more.
+def _candidates(kinds: DataFrame, min_documents: int) -> DataFrame:
+    """(kind, n, template, key): the templates that each different line may belong to.
 
-    ``first_id`` is the smallest id of a document with the template. Exact
-    copies of a document count once, so copying alone makes no boilerplate.
+    Words are fixed from ``min_documents`` documents on, then from twice as many,
+    and so on; each step gives a template. All lines of a template in n documents
+    agree on it at the last step up to n, where values that fewer than half of
+    them have are fields, however large n is and whatever else the leaf holds.
     """
+    places = cut(kinds.select("leaf", "kind", "n", F.posexplode("words").alias("place", "word")))
+    support = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("support"))
+    step = F.when(F.col("word") == FIELD, -1).otherwise(F.floor(F.log2(F.col("support") / min_documents))).alias("step")
+    found = places.join(support, ["leaf", "place", "word"]).groupBy("leaf", "kind").agg(
+        F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("place", "word", step))).alias("words")
+    )
+    steps = found.select("kind", "n", "words", F.explode(F.array_distinct("words.step")).alias("step")).where("step >= 0")
+    template = F.transform("words", lambda w: F.when(w["step"] >= F.col("step"), w["word"]).otherwise(FIELD))
+    return (
+        steps.select("kind", "n", template.alias("template"))
+        .where(F.size(F.filter("template", lambda w: w != FIELD)) >= MIN_FIXED * F.size("template"))
+        .withColumn("key", F.xxhash64("template"))
+    )
+
+
+def _recurring(docs: DataFrame, id_col: str, text_col: str, min_documents: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, at, key, first_id) of the recurring lines, and (key, template) of at least their templates."""
     lines = _lines(docs, id_col, text_col)
     leaves = lines.groupBy("leaf").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= min_documents).select("leaf")
     in_leaves = lines.join(broadcast_if_small(leaves), "leaf").withColumn("words", _with_fields(F.col("words")))
     common = cut(in_leaves.withColumn("kind", F.xxhash64("words")))
 
-    # Each different line of a leaf counts once per document, then each word by its place.
+    # Each different line of a leaf counts once per document.
     kinds = common.groupBy("leaf", "kind").agg(F.countDistinct("content").alias("n"), F.first("words").alias("words"))
-    places = cut(kinds.select("leaf", "kind", "n", F.posexplode("words").alias("place", "word")))
-    support = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("support"))
-    fixed = F.when((F.col("support") >= min_documents) & (F.col("word") != FIELD), F.col("word")).otherwise(FIELD)
-    templates = (
-        places.join(support, ["leaf", "place", "word"])
-        .groupBy("leaf", "kind")
-        .agg(F.array_sort(F.collect_list(F.struct("place", fixed.alias("word"))))["word"].alias("template"))
-        .where(F.size(F.filter("template", lambda w: w != FIELD)) >= MIN_FIXED * F.size("template"))
-        .select("kind", "template", F.xxhash64("template").alias("key"))
+    candidates = cut(_candidates(kinds, min_documents))
+    # The sum counts a document once for each of its different lines, so it is never too small.
+    frequent = candidates.groupBy("key").agg(F.sum("n").alias("most")).where(F.col("most") >= min_documents).select("key")
+    likely = cut(candidates.join(broadcast_if_small(frequent), "key").select("kind", "key"))
+    counts = (
+        common.select("content", "kind").join(broadcast_if_small(likely), "kind")
+        .groupBy("key").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= min_documents)
     )
-    found = common.select("doc_id", "content", "at", "kind").join(templates, "kind")
-    counts = found.groupBy("key").agg(F.countDistinct("content").alias("n"))
+    # A line belongs to the template that most documents have.
+    chosen = likely.join(counts, "key").groupBy("kind").agg(F.max(F.struct("n", "key"))["key"].alias("key"))
+    found = common.select("doc_id", "at", "kind").join(broadcast_if_small(chosen), "kind").drop("kind")
     firsts = found.groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    recurring = counts.where(F.col("n") >= min_documents).join(firsts, "key").select("key", "first_id")
-    return found.join(broadcast_if_small(recurring), "key").select("doc_id", "at", F.array_join("template", " ").alias("template"), "first_id")
+    return found.join(broadcast_if_small(firsts), "key"), candidates.select("key", "template")
+
+
+def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """(doc_id, at, template, first_id): the lines whose template is in ``min_documents`` different texts or more.
+
+    ``first_id`` is the smallest id of a document with the template. Exact
+    copies of a document count once, so copying alone makes no boilerplate.
+    """
+    found, templates = _recurring(docs, id_col, text_col, min_documents)
+    return found.join(templates.dropDuplicates(["key"]), "key").select("doc_id", "at", F.array_join("template", " ").alias("template"), "first_id")
 
 
 def drop_recurring_lines(
@@ -78,7 +105,7 @@ def drop_recurring_lines(
     With ``drop_emptied``, documents that had nothing but recurring lines go. An
     ``n_dropped`` that was there before is replaced.
     """
-    recurring = recurring_lines(docs, id_col, text_col, min_documents).where("doc_id <> first_id")
+    recurring = _recurring(docs, id_col, text_col, min_documents)[0].where("doc_id <> first_id")
     dropped = recurring.groupBy("doc_id").agg(F.collect_set("at").alias("__dropped")).withColumnRenamed("doc_id", "__id")
     joined = docs.join(dropped, docs[id_col] == F.col("__id"), "left")
     lines = F.split(F.col(text_col), "\n")

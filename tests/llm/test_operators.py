@@ -195,6 +195,17 @@ def test_recurring_templates_are_dropped_but_once(spark):
     assert [rows[i]["text"] for i in range(20, len(rows))] == copies + ODD
 
 
+@pytest.mark.parametrize("n", [200, 5000])
+def test_templates_with_words_in_their_fields_are_found_at_any_size(spark, n):
+    rng = random.Random(13)
+    value = lambda kind, most: f"{kind}{'abcdefghij'[rng.randrange(10)]}{'abcd'[rng.randrange(most)]}"
+    footers = [f"This page was written by {value('name', 4)} from {value('place', 4)} for the {value('title', 3)} archive" for _ in range(n)]
+    texts = [f"{sentence(rng, 5)}\n{footer}" for footer in footers]
+    cleaned = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(table(spark, texts)).collect()}
+    assert cleaned == {i: text if i == 0 else text.split("\n")[0] for i, text in enumerate(texts)}
+    assert {r["template"] for r in line_templates.recurring_lines(table(spark, texts)).collect()} == {"This page was written by <*> from <*> for the <*> archive"}
+
+
 def test_leaks_are_found_at_their_place(spark):
     rng = random.Random(9)
     items = [sentence(rng, n, 5000) for n in (3, 12, 40, 60)] + [None, ""]
