@@ -19,6 +19,13 @@ LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
 # Least share of a template's words that must not be fields.
 MIN_FIXED = 0.5
+# Lines that differ in words, not only in digits, must share this part of the words
+# after the leading ones, and so many of them: different sentences often open alike.
+MIN_SHARED = 0.6
+MIN_SHARED_WORDS = 5
+# Least part of the lines with the template's rarest fixed word that the template
+# must cover. Common words that meet by chance cover far less, however many lines there are.
+MIN_COVERED = 0.1
 FIELD = "<*>"
 
 
@@ -39,7 +46,9 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _candidates(kinds: DataFrame, min_documents: int) -> DataFrame:
-    """(kind, n, template, key): the templates that each different line may belong to.
+    """(kind, n, template, key, rarest): the templates that each different line may belong to.
+
+    ``rarest`` is how many documents have the template's rarest fixed word.
 
     Words are fixed from ``min_documents`` documents on, then from twice as many,
     and so on; each step gives a template. All lines of a template in n documents
@@ -50,13 +59,17 @@ def _candidates(kinds: DataFrame, min_documents: int) -> DataFrame:
     support = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("support"))
     step = F.when(F.col("word") == FIELD, -1).otherwise(F.floor(F.log2(F.col("support") / min_documents))).alias("step")
     found = places.join(support, ["leaf", "place", "word"]).groupBy("leaf", "kind").agg(
-        F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("place", "word", step))).alias("words")
+        F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("place", "word", step, "support"))).alias("words")
     )
     steps = found.select("kind", "n", "words", F.explode(F.array_distinct("words.step")).alias("step")).where("step >= 0")
+    fixed = F.filter("words", lambda w: w["step"] >= F.col("step"))
+    shared = F.size(F.filter(fixed, lambda w: w["place"] >= LEADING_WORDS))
+    only_digits_differ = F.size(fixed) == F.size(F.filter("words", lambda w: w["word"] != FIELD))
+    alike = (shared >= MIN_SHARED_WORDS) & (shared >= MIN_SHARED * (F.size("words") - LEADING_WORDS))
     template = F.transform("words", lambda w: F.when(w["step"] >= F.col("step"), w["word"]).otherwise(FIELD))
     return (
-        steps.select("kind", "n", template.alias("template"))
-        .where(F.size(F.filter("template", lambda w: w != FIELD)) >= MIN_FIXED * F.size("template"))
+        steps.where((F.size(fixed) >= MIN_FIXED * F.size("words")) & (only_digits_differ | alike))
+        .select("kind", "n", template.alias("template"), F.when(~only_digits_differ, F.array_min(F.transform(fixed, lambda w: w["support"]))).otherwise(0).alias("rarest"))
         .withColumn("key", F.xxhash64("template"))
     )
 

@@ -206,6 +206,15 @@ def test_templates_with_words_in_their_fields_are_found_at_any_size(spark, n):
     assert {r["template"] for r in line_templates.recurring_lines(table(spark, texts)).collect()} == {"This page was written by <*> from <*> for the <*> archive"}
 
 
+def test_different_sentences_with_one_opening_stay(spark):
+    rng = random.Random(14)
+    common = [f"c{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    texts = [" ".join(["In the end", *rng.choices(common, k=rng.choice([3, 5, 8]))]) for _ in range(3000)]
+    texts = list(dict.fromkeys(texts))
+    cleaned = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(table(spark, texts)).collect()}
+    assert cleaned == dict(enumerate(texts))
+
+
 def test_leaks_are_found_at_their_place(spark):
     rng = random.Random(9)
     items = [sentence(rng, n, 5000) for n in (3, 12, 40, 60)] + [None, ""]
