@@ -241,6 +241,19 @@ def test_fingerprints_and_their_neighbours(spark):
     assert got == {i: sum(bits(a, b) <= 5 for b in rows.values()) for i, a in rows.items()}
 
 
+def test_edited_copies_are_found_by_fingerprint(spark):
+    rng = random.Random(15)
+    texts = []
+    for _ in range(40):
+        words = sentence(rng, 300, 5000).split()
+        edited = [f"new{i}" if i in (100, 200) else word for i, word in enumerate(words)]
+        texts += [" ".join(words), " ".join(edited)]
+    prints = document_fingerprints.fingerprints(table(spark, texts))
+    rows = {r["doc_id"]: list(r["print"]) for r in prints.collect()}
+    found = {r["doc_id"]: r for r in document_fingerprints.count_near(prints, prints).collect()}
+    assert all(r["n_near"] == 2 and r["near"] == sorted([rows[i], rows[i ^ 1]]) for i, r in found.items()) and len(found) == 80
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     rng = random.Random(11)
     good = [sentence(rng, 80) + "." for _ in range(60)]
