@@ -86,13 +86,14 @@ def _recurring(docs: DataFrame, id_col: str, text_col: str, min_documents: int)
     candidates = cut(_candidates(kinds, min_documents))
     # The sum counts a document once for each of its different lines, so it is never too small.
     frequent = candidates.groupBy("key").agg(F.sum("n").alias("most")).where(F.col("most") >= min_documents).select("key")
-    likely = cut(candidates.join(broadcast_if_small(frequent), "key").select("kind", "key"))
+    likely = cut(candidates.join(broadcast_if_small(frequent), "key").select("kind", "key", "rarest"))
     counts = (
         common.select("content", "kind").join(broadcast_if_small(likely), "kind")
-        .groupBy("key").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= min_documents)
+        .groupBy("key", "rarest").agg(F.countDistinct("content").alias("n"))
+        .where((F.col("n") >= min_documents) & (F.col("n") >= MIN_COVERED * F.col("rarest")))
     )
     # A line belongs to the template that most documents have.
-    chosen = likely.join(counts, "key").groupBy("kind").agg(F.max(F.struct("n", "key"))["key"].alias("key"))
+    chosen = likely.join(counts.select("key", "n"), "key").groupBy("kind").agg(F.max(F.struct("n", "key"))["key"].alias("key"))
     found = common.select("doc_id", "at", "kind").join(broadcast_if_small(chosen), "kind").drop("kind")
     firsts = found.groupBy("key").agg(F.min("doc_id").alias("first_id"))
     return found.join(broadcast_if_small(firsts), "key"), candidates.select("key", "template")
