@@ -17,6 +17,10 @@ from platewise.llm.common import broadcast_if_small, cut
 LEADING_WORDS = 3
 # Different documents that must have a template before it counts as boilerplate.
 MIN_DOCUMENTS = 10
+# A line of more words than this is a passage; two documents are enough for it if so much of it is fixed.
+PASSAGE_WORDS = 50
+PASSAGE_DOCUMENTS = 2
+PASSAGE_FIXED = 0.9
 # Least share of a template's words that must not be fields.
 MIN_FIXED = 0.5
 # Lines that differ in words, not only in digits, must share this part of the words
@@ -45,19 +49,25 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.where(F.trim("line") != "").select("doc_id", "content", "at", F.inline(leaf))
 
 
+def _needed(n_words: Column, min_documents: int) -> Column:
+    """Different documents that a line of so many words must be in."""
+    return F.when(n_words > PASSAGE_WORDS, min(PASSAGE_DOCUMENTS, min_documents)).otherwise(min_documents)
+
+
 def _candidates(kinds: DataFrame, min_documents: int) -> DataFrame:
-    """(kind, n, template, key, rarest): the templates that each different line may belong to.
+    """(kind, n, template, key, rarest, needed): the templates that each different line may belong to.
 
-    ``rarest`` is how many documents have the template's rarest fixed word.
+    ``rarest`` is how many documents have the template's rarest fixed word,
+    ``needed`` how many must have the template.
 
-    Words are fixed from ``min_documents`` documents on, then from twice as many,
+    Words are fixed from ``min_documents`` documents on (two in passages), then from twice as many,
     and so on; each step gives a template. All lines of a template in n documents
     agree on it at the last step up to n, where values that fewer than half of
     them have are fields, however large n is and whatever else the leaf holds.
     """
-    places = cut(kinds.select("leaf", "kind", "n", F.posexplode("words").alias("place", "word")))
+    places = cut(kinds.select("leaf", "kind", "n", _needed(F.size("words"), min_documents).alias("least"), F.posexplode("words").alias("place", "word")))
     support = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("support"))
-    step = F.when(F.col("word") == FIELD, -1).otherwise(F.floor(F.log2(F.col("support") / min_documents))).alias("step")
+    step = F.when(F.col("word") == FIELD, -1).otherwise(F.floor(F.log2(F.col("support") / F.col("least")))).alias("step")
     found = places.join(support, ["leaf", "place", "word"]).groupBy("leaf", "kind").agg(
         F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("place", "word", step, "support"))).alias("words")
     )
@@ -67,9 +77,10 @@ def _candidates(kinds: DataFrame, min_documents: int) -> DataFrame:
     only_digits_differ = F.size(fixed) == F.size(F.filter("words", lambda w: w["word"] != FIELD))
     alike = (shared >= MIN_SHARED_WORDS) & (shared >= MIN_SHARED * (F.size("words") - LEADING_WORDS))
     template = F.transform("words", lambda w: F.when(w["step"] >= F.col("step"), w["word"]).otherwise(FIELD))
+    needed = F.when(F.size(fixed) >= PASSAGE_FIXED * F.size("words"), _needed(F.size("words"), min_documents)).otherwise(min_documents)
     return (
         steps.where((F.size(fixed) >= MIN_FIXED * F.size("words")) & (only_digits_differ | alike))
-        .select("kind", "n", template.alias("template"), F.when(~only_digits_differ, F.array_min(F.transform(fixed, lambda w: w["support"]))).otherwise(0).alias("rarest"))
+        .select("kind", "n", template.alias("template"), F.when(~only_digits_differ, F.array_min(F.transform(fixed, lambda w: w["support"]))).otherwise(0).alias("rarest"), needed.alias("needed"))
         .withColumn("key", F.xxhash64("template"))
     )
 
@@ -77,7 +88,8 @@ def _candidates(kinds: DataFrame, min_documents: int) -> DataFrame:
 def _recurring(docs: DataFrame, id_col: str, text_col: str, min_documents: int) -> tuple[DataFrame, DataFrame]:
     """(doc_id, at, key, first_id) of the recurring lines, and (key, template) of at least their templates."""
     lines = _lines(docs, id_col, text_col)
-    leaves = lines.groupBy("leaf").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= min_documents).select("leaf")
+    leaves = lines.groupBy("leaf").agg(F.countDistinct("content").alias("n"), F.first(F.size("words")).alias("size"))
+    leaves = leaves.where(F.col("n") >= _needed(F.col("size"), min_documents)).select("leaf")
     in_leaves = lines.join(broadcast_if_small(leaves), "leaf").withColumn("words", _with_fields(F.col("words")))
     common = cut(in_leaves.withColumn("kind", F.xxhash64("words")))
 
@@ -85,12 +97,12 @@ def _recurring(docs: DataFrame, id_col: str, text_col: str, min_documents: int)
     kinds = common.groupBy("leaf", "kind").agg(F.countDistinct("content").alias("n"), F.first("words").alias("words"))
     candidates = cut(_candidates(kinds, min_documents))
     # The sum counts a document once for each of its different lines, so it is never too small.
-    frequent = candidates.groupBy("key").agg(F.sum("n").alias("most")).where(F.col("most") >= min_documents).select("key")
-    likely = cut(candidates.join(broadcast_if_small(frequent), "key").select("kind", "key", "rarest"))
+    frequent = candidates.groupBy("key", "needed").agg(F.sum("n").alias("most")).where(F.col("most") >= F.col("needed")).select("key")
+    likely = cut(candidates.join(broadcast_if_small(frequent), "key").select("kind", "key", "rarest", "needed"))
     counts = (
         common.select("content", "kind").join(broadcast_if_small(likely), "kind")
-        .groupBy("key", "rarest").agg(F.countDistinct("content").alias("n"))
-        .where((F.col("n") >= min_documents) & (F.col("n") >= MIN_COVERED * F.col("rarest")))
+        .groupBy("key", "rarest", "needed").agg(F.countDistinct("content").alias("n"))
+        .where((F.col("n") >= F.col("needed")) & (F.col("n") >= MIN_COVERED * F.col("rarest")))
     )
     # A line belongs to the template that most documents have.
     chosen = likely.join(counts.select("key", "n"), "key").groupBy("kind").agg(F.max(F.struct("n", "key"))["key"].alias("key"))
@@ -100,7 +112,7 @@ def _recurring(docs: DataFrame, id_col: str, text_col: str, min_documents: int)
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(doc_id, at, template, first_id): the lines whose template is in ``min_documents`` different texts or more.
+    """(doc_id, at, template, first_id): the lines whose template is in ``min_documents`` different texts or more, passages in two.
 
     ``first_id`` is the smallest id of a document with the template. Exact
     copies of a document count once, so copying alone makes no boilerplate.

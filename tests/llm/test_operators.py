@@ -215,6 +215,15 @@ def test_different_sentences_with_one_opening_stay(spark):
     assert cleaned == dict(enumerate(texts))
 
 
+def test_long_passages_need_only_two_documents(spark):
+    rng = random.Random(16)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    passage, short = sentence(rng, 60).translate(letters), sentence(rng, 20).translate(letters)
+    texts = [f"{sentence(rng, 5)}\n{passage}\n{short}" for _ in range(2)]
+    cleaned = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(table(spark, texts)).collect()}
+    assert cleaned == {0: texts[0], 1: texts[1].replace(f"{passage}\n", "")}
+
+
 def test_leaks_are_found_at_their_place(spark):
     rng = random.Random(9)
     items = [sentence(rng, n, 5000) for n in (3, 12, 40, 60)] + [None, ""]
