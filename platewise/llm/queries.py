@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from platewise.llm import (
     benchmark_leaks,
+    embedding_links,
+    filter_audit,
     language_spans,
     line_templates,
     near_duplicates,
     quality_ranking,
+    ranked_search,
     repeated_spans,
     sequence_packing,
     token_counts,
@@ -84,3 +87,21 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of each document's pieces in training sequences."""
     return sequence_packing.pack(sequence_packing.pieces(table(spark, folder, "documents"), vocabulary(), END_ID))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    outcomes = filter_audit.filter_outcomes(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return filter_audit.audit_orders(outcomes, "ABCDE")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    index = ranked_search.build_index(table(spark, folder, "documents"))
+    return ranked_search.search(index, table(spark, folder, "benchmark"))
+
+
+def link_near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of each embedding; the one with the smallest id of a group is kept."""
+    found = embedding_links.link_embeddings(table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
