@@ -14,7 +14,7 @@ import heapq
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 from platewise.llm.common import store
 
-# What separates terms: ASCII characters other than letters and digits.
-BETWEEN_TERMS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 # Percent of the normaliser that depends on a document's length.
 LENGTH_SHARE = 75
 # Documents of one index block.
@@ -35,7 +33,7 @@ BLOCK_QUERIES = 2000
 
 _PLAIN = bytes(b for b in range(128) if not chr(b).isalnum())
 _TO_TERMS = bytes.maketrans(_PLAIN, b" " * len(_PLAIN))
-_BLOCK = "m long, documents array<{id}>, terms array<binary>, run_term array<int>, run_tf array<int>, run_size array<int>, places array<int>"
+_BLOCK = "m long, documents array<{id}>, terms binary, run_term array<int>, run_tf array<int>, run_size array<int>, places array<int>"
 
 
 class Index(NamedTuple):
@@ -75,7 +73,7 @@ def _block(m: int, ids: pd.Series, texts: pd.Series) -> dict:
     terms, tfs = terms[order], tfs[order]
     first = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (tfs[1:] != tfs[:-1])])
     return {
-        "m": m, "documents": ids.to_numpy(), "terms": list(number), "run_term": terms[first], "run_tf": tfs[first],
+        "m": m, "documents": ids.to_numpy(), "terms": b" ".join(number), "run_term": terms[first], "run_tf": tfs[first],
         "run_size": np.diff(np.r_[first, len(terms)]).astype(np.int32), "places": places[order],
     }
 
@@ -83,24 +81,29 @@ def _block(m: int, ids: pd.Series, texts: pd.Series) -> dict:
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Index:
     """The index of all documents with an id and at least one term, written to the shared folder.
 
-    A range partitioning by normaliser and id deals out the documents, so that a
-    length shared by many of them is spread over several tasks.
+    Each task groups the documents that it reads into strata of its own, so texts
+    are never shuffled and a length that many documents have is no burden.
     """
-    n = F.regexp_count(F.col(text_col), F.lit(f"[^{BETWEEN_TERMS}]+")).cast("long")
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), n.alias("n")).where("n > 0")
-    n_documents, n_terms = texts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(1))).first()
-    m = F.expr(f"{100 - LENGTH_SHARE}L + ({LENGTH_SHARE}L * n * {n_documents}L) div {n_terms}L")
+    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+
+    def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            n = batch["text"].map(lambda text: len(terms_of(text)))
+            yield pd.DataFrame({"documents": [(n > 0).sum()], "terms": [n.sum()]})
+
+    n_documents, n_terms = texts.select("text").mapInPandas(sizes, "documents long, terms long").agg(F.sum("documents"), F.sum("terms")).first()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for m, stratum in batch.groupby("m"):
+            n = batch["text"].map(lambda text: len(terms_of(text)))
+            m = 100 - LENGTH_SHARE + LENGTH_SHARE * n * n_documents // max(n_terms, 1)
+            for m, stratum in batch[n > 0].groupby(m):
                 for at in range(0, len(stratum), BLOCK_DOCUMENTS):
                     part = stratum.iloc[at : at + BLOCK_DOCUMENTS]
                     yield pd.DataFrame([_block(m, part["doc_id"], part["text"])])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    strata = texts.select("doc_id", "text", m.alias("m")).repartitionByRange("m", "doc_id").sortWithinPartitions("m")
-    return Index(store(strata.mapInPandas(run, _BLOCK.format(id=kind)), "strata"), n_documents)
+    return Index(store(texts.mapInPandas(run, _BLOCK.format(id=kind)), "strata"), n_documents or 0)
 
 
 def _queries(texts: list[str | None]) -> Queries:
@@ -111,6 +114,12 @@ def _queries(texts: list[str | None]) -> Queries:
     return Queries(dict(number), np.cumsum([0, *map(len, found)]), term, times)
 
 
+def _known(terms: bytes, number: dict[bytes, int]) -> np.ndarray:
+    """The query's number of each term of a block, -1 for others."""
+    found = bytes(terms).split()
+    return np.fromiter(map(number.get, found, repeat(-1)), np.int64, len(found))
+
+
 def _weights(index: Index, queries: Queries) -> np.ndarray:
     """Weight of each query term, from the number of documents that hold it."""
     number = queries.number
@@ -119,7 +128,7 @@ def _weights(index: Index, queries: Queries) -> np.ndarray:
         held = np.zeros(len(number), np.int64)
         for batch in batches:
             for terms, run_term, run_size in batch.itertuples(index=False):
-                known = np.array([number.get(bytes(t), -1) for t in terms])[run_term]
+                known = _known(terms, number)[run_term]
                 np.add.at(held, known[known >= 0], run_size[known >= 0])
         some = np.flatnonzero(held)
         yield pd.DataFrame({"term": some, "df": held[some]})
@@ -133,34 +142,34 @@ def _weights(index: Index, queries: Queries) -> np.ndarray:
 
 def _open(block, number: dict[bytes, int]) -> tuple[np.ndarray, ...]:
     """(term, addition, size, place of first posting) of the runs that queries need."""
-    term = np.array([number.get(bytes(t), -1) for t in block.terms])[block.run_term]
-    tf, size = block.run_tf.astype(np.int64), block.run_size.astype(np.int64)
-    addition = 1_000_000_000 * tf // (1000 * tf + 8 * block.m)
-    needed = term >= 0
-    return term[needed], addition[needed], size[needed], (np.cumsum(size) - size)[needed]
+    term = _known(block.terms, number)[block.run_term]
+    size = block.run_size.astype(np.int64)
+    first = np.cumsum(size) - size
+    needed = np.flatnonzero(term >= 0)
+    tf = block.run_tf[needed].astype(np.int64)
+    return term[needed], 1_000_000_000 * tf // (1000 * tf + 8 * block.m), size[needed], first[needed]
 
 
 def _search_blocks(batches: Iterator[pd.DataFrame], queries: Queries, weights: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
     """(query, doc_id, score) of each query's ``k`` best documents of a partition."""
     n_queries = len(queries.start) - 1
-    owner = np.repeat(np.arange(n_queries), np.diff(queries.start))
     value = queries.times * weights[queries.term]
     best: list[list[tuple]] = [[] for _ in range(n_queries)]
     enough = np.ones(n_queries, np.int64)  # scores from here on can still enter a query's best
     for batch in batches:
-        waiting = []
+        bounds = []
         for block in batch.itertuples(index=False):
-            term, addition, size, first = _open(block, queries.number)
+            term, addition, _, _ = _open(block, queries.number)
             highest = np.zeros(len(weights), np.int64)
-            np.maximum.at(highest, term, addition)
-            bound = np.zeros(n_queries, np.int64)
-            np.add.at(bound, owner, value * highest[queries.term])
-            waiting.append((bound, block, term, addition, size, first))
-        waiting.sort(key=lambda entry: -entry[0].sum())
-        for bound, block, term, addition, size, first in waiting:
-            open_queries = np.flatnonzero(bound >= enough)
+            highest[term] = addition  # a term's runs ascend by frequency, so its last one adds most
+            sums = np.r_[0, np.cumsum(value * highest[queries.term])]
+            bounds.append(sums[queries.start[1:]] - sums[queries.start[:-1]])
+        for place in sorted(range(len(batch)), key=lambda place: -bounds[place].sum()):
+            open_queries = np.flatnonzero(bounds[place] >= enough)
             if not len(open_queries):
                 continue
+            block = next(batch.iloc[place : place + 1].itertuples(index=False))
+            term, addition, size, first = _open(block, queries.number)
             present, row = np.unique(term, return_inverse=True)
             adds = np.zeros((len(present) + 1, len(block.documents)), np.int64)
             posting = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
