@@ -2,10 +2,12 @@
 
 A byte is removed if a string of ``length`` bytes around it also starts anywhere
 else, in the same text or another one. To bring equal strings together, each
-string of that length is named by the smallest hash of the short strings inside
-it. Neighbouring strings mostly have the same name, so a text becomes a few
-stretches, each with one name. Only stretches whose name occurs again are
-compared: their bytes meet in blocks, whose suffixes are sorted.
+string of that length is marked by the smallest hash of the short strings inside
+it and named by over half of its bytes, on the longer side of the mark.
+Neighbouring strings mostly have the same name, so a text becomes a few
+stretches, each with one name. Stretches that are equal throughout are known by
+their hash. Only different ones with the same name are compared: their bytes
+meet in blocks, whose suffixes are sorted.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from platewise.llm.suffix_order import starts_of_repeats
 LENGTH = 200
 # Bytes of the short strings that are hashed.
 GRAM = 32
-# Stretches of one name that are compared in one block; beyond, they are dealt out to several groups.
+# Different stretches of one name that are compared in one block; beyond, they are dealt out to several groups.
 MAX_GROUP = 4000
 BLOCK_BYTES = 400_000
 # A byte that no UTF-8 text has.
@@ -39,11 +41,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(np.r_[np.uint64(1), np.full(n, b, np.uint64)]) for b in (BASE, inverse))
 
 
-def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A 64-bit hash of the ``gram`` bytes at each position."""
+def _prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the bytes weighted by the base's powers, and the inverse powers that make a part's hash the same anywhere."""
     power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
-    sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)])]
-    hashes = (sums[gram:] - sums[:-gram]) * inverse[: len(data) - gram + 1]
+    return np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)])], inverse
+
+
+def hashes_between(sums: np.ndarray, inverse: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each ``start`` to before its ``end``."""
+    hashes = (sums[end] - sums[start]) * inverse[start]
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     return hashes ^ (hashes >> np.uint64(32))
@@ -59,34 +65,41 @@ def _over_window(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray
 
 
 def stretches(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """(text, first, last, name, own) of all stretches of the texts.
+    """(text, first, last, name, piece) of all stretches of the texts.
 
-    The strings of ``length`` bytes that start at ``first`` to ``last`` have one
-    ``name``. ``own`` is how often the named short string occurs in them: from
-    two on, a stretch may repeat itself.
+    A string of ``length`` bytes is marked by the first of its short strings with
+    the smallest hash. Those that start at ``first`` to ``last`` have one mark in
+    one half of them, and so share all bytes from the mark to as far as every such
+    string goes on that side. ``name`` is the hash of these bytes, ``piece`` that of
+    all bytes of the stretch. Equal strings have equal names.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 5
+    sums, inverse = _prefix_sums(data)
+    at = np.arange(len(data) - gram + 1)
+    place_bits = np.uint64((1 << int(len(data)).bit_length()) - 1)
+    marks = hashes_between(sums, inverse, at, at + gram) & ~place_bits | at.astype(np.uint64)
     width = length - gram + 1
-    hashes = gram_hashes(data, gram)
-    least = _over_window(hashes, width, np.minimum)
+    mark = (_over_window(marks, width, np.minimum) & place_bits).astype(np.int64)
+
     ends = np.cumsum([len(text) for text in texts])
-    text = np.searchsorted(ends, np.arange(len(least)), side="right")
-    inside = np.arange(len(least)) + length <= ends[text]
-    new = np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])]
-    first = np.flatnonzero(new & inside)
-    last = np.flatnonzero(np.r_[new[1:], True] | np.r_[~inside[1:], True])
-    last = last[inside[last]]
-    # Short strings that name a string around them, counted for the stretches that they are in.
-    named = np.flatnonzero(_over_window(np.r_[np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)], width, np.maximum) == hashes)
-    order = np.lexsort((named, hashes[named]))
-    named, keys = named[order], hashes[named[order]]
-    again = np.r_[(keys[1:] == keys[:-1]) & (np.diff(named) < length), False]
-    near = np.unique(keys[again])
-    own = np.where(np.isin(least[first], near), 2, 1)
-    start = ends[text[first]] - np.array([len(t) for t in texts])[text[first]]
-    return text[first], first - start, last - start, least[first].view(np.int64), own
+    starts = np.arange(len(mark))
+    text = np.searchsorted(ends, starts, side="right")
+    starts = starts[starts + length <= ends[text]]
+    if not len(starts):
+        return (np.zeros(0, np.int64),) * 5
+    late = starts > mark[starts] - width // 2
+    group = 2 * mark[starts] + late
+    new = np.flatnonzero(np.r_[True, (np.diff(group) != 0) | (np.diff(starts) != 1)])
+    first, last = starts[new], starts[np.r_[new[1:], len(starts)] - 1]
+    late, mark, text = late[new], mark[first], text[first]
+    core_start = np.where(late, mark, mark - width // 2)
+    core_end = np.where(late, mark - width // 2 + 1 + length, mark + gram)
+    name = hashes_between(sums, inverse, core_start, core_end) ^ late.astype(np.uint64)
+    piece = hashes_between(sums, inverse, first, last + length)
+    begin = np.r_[0, ends][text]
+    return text, first - begin, last - begin, name.view(np.int64), piece.view(np.int64)
 
 
 def _slices(batches, column: str, size: int) -> Iterator[pd.DataFrame]:
@@ -99,11 +112,11 @@ def _slices(batches, column: str, size: int) -> Iterator[pd.DataFrame]:
 def _named(texts: DataFrame, length: int, gram: int) -> DataFrame:
     def run(batches):
         for part in _slices(batches, "data", 1_000_000):
-            text, first, last, name, own = stretches([bytes(d) for d in part["data"]], length, gram)
-            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[text], "first": first, "last": last, "name": name, "own": own})
+            text, first, last, name, piece = stretches([bytes(d) for d in part["data"]], length, gram)
+            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[text], "first": first, "last": last, "name": name, "piece": piece})
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(run, f"doc_id {kind}, first int, last int, name long, own int")
+    return texts.mapInPandas(run, f"doc_id {kind}, first int, last int, name long, piece long")
 
 
 def _with_bytes(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -198,11 +211,16 @@ def _repeats_of_frequent(stretched: DataFrame, length: int, max_group: int) -> D
 def repeated_starts(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, max_group: int = MAX_GROUP) -> DataFrame:
     """(doc_id, first, last): where strings of ``length`` bytes start that also start elsewhere. ``texts``: (doc_id, data)."""
     named = store(_named(texts, length, gram), "stretches")
-    again = named.groupBy("name").agg(F.sum("own").alias("n")).where("n > 1")
-    places = named.join(again, "name")
-    found = _repeats_in_blocks(_with_bytes(texts, places.where(F.col("n") <= max_group), length), length)
-    frequent = places.where(F.col("n") > max_group)
-    if frequent.isEmpty():
+    again = named.groupBy("name").count().where("count > 1").select("name")
+    places = store(named.join(again, "name"), "places")
+    # Stretches with equal bytes repeat throughout; of each kind one is compared with the others of its name.
+    kinds = store(places.groupBy("name", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("one")), "kinds")
+    copied = places.join(kinds.where("copies > 1").select("name", "piece"), ["name", "piece"]).select("doc_id", "first", "last")
+    several = kinds.groupBy("name").agg(F.count("*").alias("n")).where("n > 1")
+    compared = kinds.join(several, "name").select("name", "n", "one.*")
+    found = copied.unionByName(_repeats_in_blocks(_with_bytes(texts, compared.where(F.col("n") <= max_group), length), length))
+    frequent = compared.where(F.col("n") > max_group)
+    if several.where(F.col("n") > max_group).isEmpty():
         return found
     return found.unionByName(_repeats_of_frequent(_with_bytes(texts, frequent, length), length, max_group))
 
