@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.common import broadcast_if_small, cut
+from platewise.llm.common import broadcast_if_small, store
 
 LEADING_WORDS = 3
 # Different documents that must have a template before it counts as boilerplate.
@@ -25,6 +25,7 @@ PASSAGE_FIXED = 0.9
 MIN_FIXED = 0.5
 # Lines that differ in words, not only in digits, must share this part of the words
 # after the leading ones, and so many of them: different sentences often open alike.
+# A line with digits needs as many words without any before its digits count as fields.
 MIN_SHARED = 0.6
 MIN_SHARED_WORDS = 5
 # Least part of the lines with the template's rarest fixed word that the template
@@ -33,19 +34,19 @@ MIN_COVERED = 0.1
 FIELD = "<*>"
 
 
-def _with_fields(words: Column) -> Column:
-    """The words, those that hold a digit as fields."""
-    return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
+def _with_fields(words: Column, line: Column) -> Column:
+    """The line's words, those that hold a digit as fields. Without enough other words the line is a fact, not a template."""
+    fixed = F.size(F.filter(words, lambda w: ~w.rlike("[0-9]")))
+    fields = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
+    return F.when(line.rlike("[0-9]") & (fixed >= MIN_SHARED_WORDS), fields).otherwise(words)
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc_id, content, at, words, leaf) of every line that isn't blank; equal texts have equal ``content``."""
     text = F.col(text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    leaf = F.transform(
-        F.array(F.split(F.trim("line"), " ")),
-        lambda words: F.struct(words.alias("words"), F.xxhash64(F.size(words), _with_fields(F.slice(words, 1, LEADING_WORDS))).alias("leaf")),
-    )
+    words = F.transform(F.array(F.split(F.trim("line"), " ")), lambda w: _with_fields(w, F.col("line")))
+    leaf = F.transform(words, lambda w: F.struct(w.alias("words"), F.xxhash64(F.size(w), F.slice(w, 1, LEADING_WORDS)).alias("leaf")))
     return rows.where(F.trim("line") != "").select("doc_id", "content", "at", F.inline(leaf))
 
 
@@ -65,7 +66,7 @@ def _candidates(kinds: DataFrame, min_documents: int) -> DataFrame:
     agree on it at the last step up to n, where values that fewer than half of
     them have are fields, however large n is and whatever else the leaf holds.
     """
-    places = cut(kinds.select("leaf", "kind", "n", _needed(F.size("words"), min_documents).alias("least"), F.posexplode("words").alias("place", "word")))
+    places = store(kinds.select("leaf", "kind", "n", _needed(F.size("words"), min_documents).alias("least"), F.posexplode("words").alias("place", "word")), "places")
     support = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("support"))
     step = F.when(F.col("word") == FIELD, -1).otherwise(F.floor(F.log2(F.col("support") / F.col("least")))).alias("step")
     found = places.join(support, ["leaf", "place", "word"]).groupBy("leaf", "kind").agg(
@@ -90,15 +91,14 @@ def _recurring(docs: DataFrame, id_col: str, text_col: str, min_documents: int)
     lines = _lines(docs, id_col, text_col)
     leaves = lines.groupBy("leaf").agg(F.countDistinct("content").alias("n"), F.first(F.size("words")).alias("size"))
     leaves = leaves.where(F.col("n") >= _needed(F.col("size"), min_documents)).select("leaf")
-    in_leaves = lines.join(broadcast_if_small(leaves), "leaf").withColumn("words", _with_fields(F.col("words")))
-    common = cut(in_leaves.withColumn("kind", F.xxhash64("words")))
+    common = store(lines.join(broadcast_if_small(leaves), "leaf").withColumn("kind", F.xxhash64("words")), "lines")
 
     # Each different line of a leaf counts once per document.
     kinds = common.groupBy("leaf", "kind").agg(F.countDistinct("content").alias("n"), F.first("words").alias("words"))
-    candidates = cut(_candidates(kinds, min_documents))
+    candidates = store(_candidates(kinds, min_documents), "templates")
     # The sum counts a document once for each of its different lines, so it is never too small.
     frequent = candidates.groupBy("key", "needed").agg(F.sum("n").alias("most")).where(F.col("most") >= F.col("needed")).select("key")
-    likely = cut(candidates.join(broadcast_if_small(frequent), "key").select("kind", "key", "rarest", "needed"))
+    likely = store(candidates.join(broadcast_if_small(frequent), "key").select("kind", "key", "rarest", "needed"), "likely")
     counts = (
         common.select("content", "kind").join(broadcast_if_small(likely), "kind")
         .groupBy("key", "rarest", "needed").agg(F.countDistinct("content").alias("n"))

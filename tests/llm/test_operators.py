@@ -304,3 +304,9 @@ def test_empty_tables(spark):
         sequence_packing.pack(sequence_packing.pieces(docs, VOCABULARY, 2)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_short_facts_stay_unless_they_recur_word_for_word(spark):
+    facts = [f"Town {n} notes\nPopulation {1000 + n}\nArea 77" for n in range(40)]
+    kept = [r["text"] for r in line_templates.drop_recurring_lines(table(spark, facts)).orderBy("doc_id").collect()]
+    assert kept == [facts[0], *(fact.removesuffix("\nArea 77") for fact in facts[1:])]
