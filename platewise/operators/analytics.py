@@ -238,13 +238,13 @@ def delivery_commission_by_location(gold_orders_full: DataFrame, statuses: Seque
 # ------------------------------------------------------------ chart shaping
 
 def share_of_total(per_group: DataFrame, name_col: str, value_col: str) -> DataFrame:
-    """Each group's share of the total and a whole-percent label ('23%').
+    """Each group's share of the total and a whole-percent label ('23%'); both null when the total is 0.
 
     The input is already aggregated (one row per group), so the global window
     runs over a small, bounded set of rows.
     """
     total = F.sum(value_col).over(Window.partitionBy())
-    share = (F.col(value_col) / total).cast("double")
+    share = F.try_divide(F.col(value_col), total).cast("double")
     label = F.concat(F.round(share * 100, 0).cast("long").cast("string"), F.lit("%"))
     return per_group.select(name_col, value_col, share.alias("share"), label.alias("percent_label"))
 

@@ -94,8 +94,12 @@ def _violations(*checks: tuple[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 
 
-def _sum_over(arr: Column, field) -> Column:
-    return F.aggregate(F.coalesce(arr, F.array()), _zero(), lambda acc, x: acc + F.coalesce(field(x), _zero()))
+def _sum_of(field: str) -> Column:
+    """Sum of a number over the elements of an array, nulls as 0.
+
+    Takes the path of the number (``checks.amount``), so the scan reads only that field of the array.
+    """
+    return F.aggregate(F.coalesce(F.col(field), F.array()), _zero(), lambda total, x: total + F.coalesce(x, _zero()))
 
 
 # ---------------------------------------------------------------- locations
@@ -149,7 +153,7 @@ def square_headers(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         closed.alias("closed_at"),
         N.order_status("square", F.col("state")).alias("status"),
         N.fulfillment("square", F.get(F.col("fulfillments"), 0)["type"]).alias("fulfillment_method"),
-        _sum_over(F.col("line_items"), lambda li: li["gross_sales_money"]["amount"]).alias("subtotal"),
+        _sum_of("line_items.gross_sales_money.amount").alias("subtotal"),
         F.coalesce(F.col("total_tax_money.amount"), _zero()).alias("tax_amount"),
         F.coalesce(F.col("total_tip_money.amount"), _zero()).alias("tip_amount"),
         F.coalesce(F.col("total_money.amount"), _zero()).alias("total_amount"),
@@ -314,10 +318,10 @@ def toast_headers(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         first_instant(F.col("closedDate"), F.col("paidDate")).alias("closed_at"),
         N.toast_status(F.col("voided"), F.col("deleted")).alias("status"),
         N.fulfillment("toast", F.col("diningOption.behavior")).alias("fulfillment_method"),
-        _sum_over(F.col("checks"), lambda c: c["amount"]).alias("subtotal"),
-        _sum_over(F.col("checks"), lambda c: c["taxAmount"]).alias("tax_amount"),
-        _sum_over(F.col("checks"), lambda c: c["tipAmount"]).alias("tip_amount"),
-        _sum_over(F.col("checks"), lambda c: c["totalAmount"]).alias("total_amount"),
+        _sum_of("checks.amount").alias("subtotal"),
+        _sum_of("checks.taxAmount").alias("tax_amount"),
+        _sum_of("checks.tipAmount").alias("tip_amount"),
+        _sum_of("checks.totalAmount").alias("total_amount"),
         _violations(("created_at", created.isNull())).alias("violations"),
         F.lit(False).alias("bad_lines"),
         *keep,

@@ -56,9 +56,8 @@ locations AS (
 
 CURATED = """
 catalog AS (
-  SELECT source_name, source_item_id, name, category FROM (
-    SELECT *, row_number() OVER () AS rn FROM item_catalog WHERE source_item_id <> '_comment')
-  QUALIFY row_number() OVER (PARTITION BY source_name, source_item_id ORDER BY rn DESC) = 1
+  SELECT source_name, source_item_id, name, category FROM item_catalog WHERE source_item_id <> '_comment'
+  QUALIFY row_number() OVER (PARTITION BY source_name, source_item_id ORDER BY name, category NULLS LAST) = 1
 )"""
 
 PRICES = """

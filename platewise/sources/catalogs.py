@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from platewise.operators.dedup import newest_per_key, non_empty
+from platewise.operators.dedup import first_per_key, newest_per_key, non_empty
 
 COMMENT_KEY = "_comment"
 
@@ -14,21 +13,13 @@ COMMENT_KEY = "_comment"
 def catalog_load(item_catalog: DataFrame) -> DataFrame:
     """The curated catalog, one row per (source_name, source_item_id).
 
-    Rows keyed ``_comment`` are notes, not items. A key given twice keeps the
-    later row in stored order (file, then row index), as a JSON object keeps
-    its last duplicate key. Values are copied unchanged.
+    Rows keyed ``_comment`` are notes, not items. Of several rows with one key the
+    least name counts, then the least category (null last), so the result doesn't
+    depend on how the rows are stored. Values are copied unchanged.
     """
-    try:
-        ordered = item_catalog.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.row_index").alias("_row"),
-        )
-    except AnalysisException:  # rows that don't come from files
-        ordered = item_catalog.select("*", F.lit("").alias("_file"), F.monotonically_increasing_id().alias("_row"))
-    items = ordered.where(F.col("source_item_id") != COMMENT_KEY)
-    newest = newest_per_key(items, ["source_name", "source_item_id"], ["_file", "_row"])
-    return newest.select("source_name", "source_item_id", "name", "category")
+    items = item_catalog.where(F.col("source_item_id") != COMMENT_KEY)
+    least = first_per_key(items, ["source_name", "source_item_id"], [F.col("name"), F.col("category").isNull(), F.col("category")])
+    return least.select("source_name", "source_item_id", "name", "category")
 
 
 def _item_variations(square_catalog: DataFrame) -> DataFrame:

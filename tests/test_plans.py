@@ -56,6 +56,15 @@ def test_newest_element_scan_reads_only_needed_columns(spark, tiny_dir):
     assert "WindowGroupLimit" in text
 
 
+def test_order_totals_read_only_the_amounts_of_nested_lines(spark, tiny_dir):
+    text = plan_text(jobs.sales_by_location(spark, tiny_dir))
+    assert "checks:array<struct<totalAmount:bigint>>" in text
+    assert "selections" not in text and "line_items:" not in text
+    headers = plan_text(jobs.orders_square(spark, tiny_dir))
+    assert "gross_sales_money:struct<amount:bigint>" in headers
+    assert "applied_modifiers" not in headers
+
+
 def test_raw_scan_prunes_partitions(spark, tiny_dir, tmp_path):
     from platewise.plans.landing import land_exports, read_raw
     from platewise.sources.raw import raw_scan
@@ -103,3 +112,43 @@ def test_wrong_zone_names_and_repeated_payments(spark):
     rows = [("p1", "o1", "FAILED", "a", 0), ("p1", "o1", "FAILED", "b", 0), ("p2", "o2", "FAILED", "a", 1), ("p3", "o2", "COMPLETED", "a", 2)]
     payments = spark.createDataFrame(rows, "id string, order_id string, status string, export_file string, export_pos long")
     assert [tuple(r) for r in payment_retry_orders(payments).collect()] == [("o2", 2, 1, 0, "COMPLETED")]
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "INSERT OVERWRITE DIRECTORY '{out}' USING parquet SELECT order_id FROM orders",
+        "SELECT reflect('java.lang.System', 'setProperty', 'a', 'b') FROM orders",
+        "SELECT (SELECT max(java_method('java.lang.System', 'getenv', 'HOME')) FROM orders)",
+        "SELECT * FROM orders WHERE status IN (SELECT try_reflect('java.lang.System', 'getenv', 'HOME') FROM orders)",
+        "SELECT * FROM range(10)",
+        "SELECT * FROM secrets WHERE 1 IN (WITH secrets AS (SELECT 1) SELECT * FROM secrets)",
+        "FROM orders INSERT INTO a SELECT order_id INSERT INTO b SELECT order_id",
+        "CACHE TABLE x AS SELECT * FROM orders",
+        "EXPLAIN SELECT * FROM orders",
+    ],
+)
+def test_adhoc_sql_only_reads(spark, tiny_dir, tmp_path, sql):
+    with pytest.raises(ValueError, match="refused"):
+        jobs.adhoc_sql(spark, tiny_dir, sql.format(out=tmp_path / "out"))
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_adhoc_sql_answers_what_analysts_ask(spark, tiny_dir):
+    answer = jobs.adhoc_sql(
+        spark, tiny_dir,
+        """WITH days AS (SELECT location_name, CAST(date_trunc('week', created_at) AS DATE) AS week, SUM(total_amount) AS revenue
+                        FROM ai_orders WHERE status = 'completed' AND created_at >= DATE '2025-01-01' GROUP BY ALL),
+                ranked AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY revenue DESC, location_name) AS place FROM days)
+           SELECT week, location_name, round(revenue / 100, 2) AS dollars, CASE WHEN revenue > 10000 THEN 'high' ELSE 'low' END AS kind
+           FROM ranked r WHERE place <= 3 AND EXISTS (SELECT 1 FROM locations l WHERE l.name = r.location_name)
+           UNION ALL SELECT NULL, 'all', sum(revenue) / 100, 'total' FROM days HAVING count(*) > 0 ORDER BY week NULLS LAST, dollars DESC LIMIT 50""",
+    )
+    assert answer.count() > 3
+
+
+def test_shares_of_nothing_are_null(spark):
+    from platewise.operators.analytics import share_of_total
+
+    rows = spark.createDataFrame([("a", 0), ("b", 0)], "name string, revenue long")
+    assert [tuple(r) for r in share_of_total(rows, "name", "revenue").orderBy("name").collect()] == [("a", 0, None, None), ("b", 0, None, None)]
