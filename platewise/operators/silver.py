@@ -29,6 +29,7 @@ from platewise.operators.catalog import enrich
 from platewise.operators.dedup import newest_per_key, non_empty
 from platewise.sources.catalogs import catalog_load, square_price_list
 from platewise.sources.exports import Exports
+from platewise.sources.raw import MISTYPED
 
 # Tenant stamped on every conformed location.
 DEFAULT_ACCOUNT_ID = "00000000-0000-4000-8000-000000000001"
@@ -134,14 +135,16 @@ class Silver:
     """
 
     def __init__(self, exports: Exports, account_id: str = DEFAULT_ACCOUNT_ID,
-                 curated: DataFrame | None = None, batch_keys: tuple[str, ...] = ()):
+                 curated: DataFrame | None = None, batch_keys: tuple[str, ...] = (), newest: dict[str, DataFrame] | None = None):
         """``batch_keys`` names extra element columns (such as a batch date)
         that split the newest-element choice: one newest element per order id
-        and batch key, for applying batches side by side."""
+        and batch key, for applying batches side by side. ``newest`` gives each
+        vendor's newest order elements where they have been stored already."""
         self.exports = exports
         self.account_id = account_id
         self._curated = curated
         self.batch_keys = tuple(batch_keys)
+        self._newest = dict(newest or {})
 
     # ------------------------------------------------------------ catalogs
 
@@ -187,19 +190,19 @@ class Silver:
 
     def newest_orders(self, source: str) -> DataFrame:
         """The newest export element per non-empty order id of one vendor."""
-        cache = self.__dict__.setdefault("_newest", {})
-        if source not in cache:
+        if source not in self._newest:
             _, table, id_col, _ = next(s for s in V.ORDER_SOURCES if s[0] == source)
             df = self.exports[table].where(non_empty(F.col(id_col)))
-            cache[source] = newest_per_key(df, [id_col, *self.batch_keys])
-        return cache[source]
+            self._newest[source] = newest_per_key(df, [id_col, *self.batch_keys])
+        return self._newest[source]
 
     def candidates(self, source: str) -> DataFrame:
         """Conformed headers of one vendor's newest orders with location resolved.
 
         Keeps the element (struct ``_e``) for lines and metadata. ``violations`` lists
         the violated header fields, ``location_id`` included when the
-        location does not resolve; ``accepted`` is true when it is empty.
+        location does not resolve, and ``type of a field`` for a mistyped
+        element; ``accepted`` is true when it is empty.
         """
         cache = self.__dict__.setdefault("_candidates", {})
         if source in cache:
@@ -209,9 +212,9 @@ class Silver:
         conformed = header(newest.withColumn("_e", F.struct(*newest.columns)), keep=("_e",))
         locs = self.locations.select("source_name", "source_location_id", "location_id", "name", "city", "state", "timezone")
         resolved = conformed.join(locs.where(F.col("source_name") == source).drop("source_name"), "source_location_id", "left")
-        violations = F.array_sort(
-            F.concat(F.col("violations"), F.when(F.col("location_id").isNull(), F.array(F.lit("location_id"))).otherwise(F.array()))
-        )
+        unknown = F.when(F.col("location_id").isNull(), F.lit("location_id"))
+        mistyped = F.when(F.col("_e")[MISTYPED], F.lit("type of a field")) if MISTYPED in newest.columns else F.lit(None)
+        violations = F.array_sort(F.concat("violations", F.array_compact(F.array(unknown, mistyped.cast("string")))))
         out = resolved.withColumns(
             {
                 "violations": violations,

@@ -20,6 +20,9 @@ RAW_KEY = ("source_name", "entity_type", "source_entity_id")
 RAW_POSITION = ("source_file", "source_pos")
 # Landing runs stamp rows with a fixed run time so reruns are identical.
 DEFAULT_RUN_TS = dt.datetime(2025, 8, 1, 0, 0, 0)
+# Marks replayed elements with a field of the wrong type.
+MISTYPED = "mistyped"
+_UNPARSED = "_unparsed"
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -106,14 +109,18 @@ def raw_scan(raw: DataFrame, entity_type: str, source: str | None = None) -> Dat
 
 
 def parse_payloads(raw_rows: DataFrame, table: str) -> DataFrame:
-    """Raw rows of one export table back to typed export rows (the replay path)."""
-    schema = element_schema(table)
+    """Raw rows of one export table back to typed export rows (the replay path).
+
+    ``mistyped`` is true where a field holds another type than the vendor sends,
+    such as text for an amount; such a field reads as null, which must not count as 0.
+    """
+    schema = element_schema(table).add(_UNPARSED, "string")
     parsed = raw_rows.select(
-        F.from_json("data", schema).alias("e"),
+        F.from_json("data", schema, {"columnNameOfCorruptRecord": _UNPARSED}).alias("e"),
         F.col("source_file").alias("export_file"),
         F.col("source_pos").alias("export_pos"),
     )
-    return parsed.select("e.*", "export_file", "export_pos")
+    return parsed.select("e.*", "export_file", "export_pos").withColumn(MISTYPED, F.col(_UNPARSED).isNotNull()).drop(_UNPARSED)
 
 
 def ingest_summary(rows: DataFrame) -> DataFrame:
