@@ -294,6 +294,29 @@ def series_pivot(
     return rows.groupBy(F.to_date("created_at").alias("day")).pivot(series, list(values)).agg(F.sum("total_amount"))
 
 
+def monthly_report(gold_orders: DataFrame, gold_items: DataFrame, statuses: Sequence[str] = COMPLETED) -> DataFrame:
+    """Orders, revenue, change against the calendar month before and best-selling item of each location and month.
+
+    ``change_pct`` is null when that month has no order or no revenue; the top item is the
+    named one with the most units, ties to the lesser name.
+    """
+    month = F.trunc("created_at", "month").alias("month")
+    totals = completed(gold_orders, statuses).groupBy("location_name", month).agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+    earlier = Window.partitionBy("location_name").orderBy("month")
+    before = F.when(F.lag("month").over(earlier) == F.add_months("month", -1), F.lag("revenue").over(earlier))
+    changed = totals.withColumn("before", before)
+
+    lines = gold_items.where(F.col("order_status").isin(*statuses) & (F.col("item_name") != ""))
+    sold = lines.groupBy("location_name", F.trunc("order_created_at", "month").alias("month"), "item_name").agg(F.sum("quantity").alias("units"))
+    top = sold.groupBy("location_name", "month").agg(F.min(F.struct((-F.coalesce("units", F.lit(0))).alias("less"), "item_name")).alias("top"))
+    return changed.join(top, ["location_name", "month"], "left").select(
+        "location_name", "month", "orders", "revenue",
+        (F.try_divide(F.col("revenue") - F.col("before"), F.col("before")) * 100).cast("double").alias("change_pct"),
+        F.col("top.item_name").alias("top_item"),
+        (-F.col("top.less")).alias("top_item_units"),
+    )
+
+
 # ------------------------------------------------------------ order-level derivations
 
 def cents_to_dollars(gold_orders: DataFrame) -> DataFrame:

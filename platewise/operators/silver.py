@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.keys import surrogate_id
@@ -277,15 +277,13 @@ class Silver:
 
     # ------------------------------------------------------------ lines
 
-    def vendor_lines(self, source: str, accepted_only: bool = True) -> DataFrame:
+    def vendor_lines(self, source: str, of: Column | None = None) -> DataFrame:
         """Lines of one vendor's newest orders, with the order's header fields.
 
-        With ``accepted_only`` only accepted orders without a bad line
-        contribute (the silver lines).
+        ``of`` chooses the orders; unless given, these are the accepted ones
+        without a bad line (the silver lines).
         """
-        cand = self.candidates(source)
-        if accepted_only:
-            cand = cand.where(F.col("accepted") & ~F.col("bad_lines"))
+        cand = self.candidates(source).where(F.col("accepted") & ~F.col("bad_lines") if of is None else of)
         header = cand.select(
             F.struct(
                 "order_id",

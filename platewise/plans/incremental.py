@@ -1,18 +1,20 @@
 """Incremental silver: apply export files to silver by upsert, run by run.
 
-Each run takes export files that no earlier run has applied, oldest name first,
+Each run takes export files that no earlier run has applied, oldest date first,
 and writes their conformed rows to folders of its own: order headers with their
-export position, accepted lines, square payments and rejects. Only then does it
-record its files in ``_applied``; folders of runs that aren't recorded are never
-read, so a run that stops midway is simply done again. The silver orders are the
-newest header per (source_name, source_order_id) across all applied runs, kept
-only when accepted:
+export position, lines, square payments and rejects. Only then does it record its
+files in ``_applied``; folders of runs that aren't recorded are never read, so a
+run that stops midway is simply done again. The silver orders are the newest
+header per (source_name, source_order_id) across all applied runs, kept only when
+accepted:
 
 * a newer element wins whatever the order files were applied in, so late files,
   more files for a day and files without a date in their name all count;
 * an order's lines are those of its winning element, so they are replaced as a
   whole;
-* a newer element that is rejected removes the earlier accepted one.
+* a newer element that is rejected removes the earlier accepted one;
+* locations, curated names and list prices are looked up when the tables are read,
+  so an order counts as soon as its location is known, however late that arrives.
 
 Writes and reads of a run are proportional to its files, never to the table.
 """
@@ -21,22 +23,24 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from platewise.operators import vendors as V
+from platewise.operators.catalog import enrich
 from platewise.operators.dedup import newest_per_key
-from platewise.operators.silver import ITEM_COLUMNS, ORDER_COLUMNS, Silver
-from platewise.plans.upserts import DATED_TABLES
+from platewise.operators.silver import ITEM_COLUMNS, ORDER_COLUMNS, Silver, line_key_id, order_key_id
+from platewise.plans.upserts import DATED_TABLES, export_date
 from platewise.session import fresh_dir
 from platewise.sources.exports import Exports
 
 # Files that one run applies at most, unless told otherwise.
 MAX_FILES = 1000
 APPLIED_SCHEMA = "run string, table string, export_file string"
-_HEAD_EXTRA = ("export_file", "export_pos", "accepted")
+HEADER_COLUMNS = ("source_location_id", *(c for c in ORDER_COLUMNS if c not in ("order_id", "location_id")), "export_file", "export_pos")
 
 
 def _applied(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -46,11 +50,11 @@ def _applied(spark: SparkSession, state_dir: str) -> DataFrame:
         return spark.createDataFrame([], APPLIED_SCHEMA)
 
 
-def pending_files(spark: SparkSession, exports: Exports, state_dir: str, max_files: int = MAX_FILES) -> list[tuple[str, str]]:
-    """(table, export file) not applied yet, oldest names first; at most ``max_files`` of them."""
+def pending_files(spark: SparkSession, exports: Exports, state_dir: str) -> DataFrame:
+    """(table, export_file) not applied yet, oldest export date first; undated files come last."""
     names = [exports[table].select(F.lit(table).alias("table"), "export_file").distinct() for table in DATED_TABLES]
     new = reduce(DataFrame.unionByName, names).join(_applied(spark, state_dir), ["table", "export_file"], "left_anti")
-    return [(r["table"], r["export_file"]) for r in new.orderBy("export_file", "table").limit(max_files).collect()]
+    return new.select("table", "export_file").orderBy(export_date().asc_nulls_last(), "export_file", "table")
 
 
 def _only(exports: Exports, files: list[tuple[str, str]]) -> Exports:
@@ -67,26 +71,23 @@ def _element(name: str):
     return F.col("_e")[name]
 
 
+def _valid() -> Column:
+    """The order's own fields are right; its location may still be unknown."""
+    return F.size(F.array_remove("violations", "location_id")) == 0
+
+
 def _headers(silver: Silver) -> DataFrame:
-    parts = []
-    for source, *_ in V.ORDER_SOURCES:
-        cand = silver.candidates(source)
-        if source == "doordash":
-            values = V.doordash_metadata_values(_element)
-        elif source == "toast":
-            values = V.toast_metadata_values(_element)
-        else:
-            values = {}
-        order_id = F.coalesce(F.col("order_id"), F.lit(None).cast("string")).alias("order_id")
-        parts.append(
-            cand.select(
-                order_id,
-                *[c for c in ORDER_COLUMNS if c != "order_id"],
-                *_HEAD_EXTRA,
-                *V.metadata_columns(values),
-            )
-        )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    metadata = {"square": {}, "doordash": V.doordash_metadata_values(_element), "toast": V.toast_metadata_values(_element)}
+    parts = [
+        silver.candidates(source).select(*HEADER_COLUMNS, _valid().alias("valid"), *V.metadata_columns(metadata[source]))
+        for source, *_ in V.ORDER_SOURCES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _lines(silver: Silver) -> DataFrame:
+    parts = [silver.vendor_lines(source, _valid() & ~F.col("bad_lines")) for source, *_ in V.ORDER_SOURCES]
+    return reduce(DataFrame.unionByName, parts).select(*V.LINE_COLUMNS, "export_file", "export_pos")
 
 
 def _payments(exports: Exports) -> DataFrame:
@@ -102,25 +103,23 @@ def _payments(exports: Exports) -> DataFrame:
     return newest_per_key(keyed, ["order_id"])
 
 
-def apply_files(spark: SparkSession, exports: Exports, state_dir: str, max_files: int = MAX_FILES) -> list[tuple[str, str]]:
-    """Apply up to ``max_files`` pending export files; returns those applied."""
-    files = pending_files(spark, exports, state_dir, max_files)
-    if not files:
-        return []
+def apply_files(spark: SparkSession, exports: Exports, state_dir: str, files: list[tuple[str, str]]) -> None:
+    """Apply the given (table, export file) pairs as one run."""
     run = uuid.uuid4().hex
     sub = _only(exports, files)
     silver = Silver(sub)
     rejected = silver.all_candidates.where(~F.col("accepted") | F.col("bad_lines"))
+    # Names and prices are looked up on reading.
+    bare = Silver(sub.with_tables(**{table: exports[table].where(F.lit(False)) for table in ("item_catalog", "square_catalog")}))
     parts = {
         "headers": _headers(silver),
-        "lines": silver.lines_enriched.select(*ITEM_COLUMNS, "export_file", "export_pos"),
+        "lines": _lines(bare),
         "payments": _payments(sub),
         "rejects": rejected.select("export_file", "source_name", "source_order_id", "violations", "bad_lines"),
     }
     for name, df in parts.items():
         df.write.parquet(f"{state_dir}/{name}/run={run}")
     spark.createDataFrame([(run, *file) for file in files], APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/_applied")
-    return files
 
 
 def _read(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
@@ -129,10 +128,16 @@ def _read(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(*[f"{state_dir}/{name}/run={run}" for run in runs])
 
 
-def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
+def _winners(spark: SparkSession, exports: Exports, state_dir: str) -> DataFrame:
+    """The newest header of each order, where it is valid and its location is known by now."""
+    newest = newest_per_key(_read(spark, state_dir, "headers"), ["source_name", "source_order_id"]).where("valid")
+    locations = Silver(exports).locations.select("source_name", "source_location_id", "location_id")
+    return newest.join(locations, ["source_name", "source_location_id"]).withColumn("order_id", order_key_id(F.col("source_name"), F.col("source_order_id")))
+
+
+def current_orders(spark: SparkSession, exports: Exports, state_dir: str) -> DataFrame:
     """Silver orders (with metadata) after every applied run."""
-    heads = _read(spark, state_dir, "headers")
-    winners = newest_per_key(heads, ["source_name", "source_order_id"]).where("accepted")
+    winners = _winners(spark, exports, state_dir)
     pays = newest_per_key(_read(spark, state_dir, "payments"), ["order_id"])
     square_meta = V.square_metadata_values()
     sq = winners.where(F.col("source_name") == "square").drop(*V.METADATA_COLUMNS).join(
@@ -145,22 +150,37 @@ def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
     return sq.unionByName(others)
 
 
-def current_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Silver order lines of each order's winning element."""
-    heads = _read(spark, state_dir, "headers")
-    winners = newest_per_key(heads, ["source_name", "source_order_id"]).where("accepted")
-    lines = _read(spark, state_dir, "lines")
+def current_lines(spark: SparkSession, exports: Exports, state_dir: str) -> DataFrame:
+    """Silver order lines of each order's winning element, with today's list prices and curated names."""
     keys = ["source_name", "source_order_id", "export_file", "export_pos"]
-    return lines.join(winners.select(*keys), keys, "left_semi").select(*ITEM_COLUMNS)
+    lines = _read(spark, state_dir, "lines").join(_winners(spark, exports, state_dir).select(*keys, "order_id"), keys)
+    lookups = Silver(exports)
+    prices = lookups.price_list.select(F.lit("square").alias("source_name"), F.col("variation_id").alias("catalog_key"), F.nullif("price", F.lit(0)).alias("list_price"))
+    priced = lines.join(prices, ["source_name", "catalog_key"], "left").withColumn("unit_price", F.coalesce("list_price", "unit_price"))
+    named = enrich(priced, lookups.curated_catalog)
+    return named.withColumn("order_item_id", line_key_id(F.col("source_name"), F.col("source_order_id"), F.col("line_pos"))).select(*ITEM_COLUMNS)
+
+
+def apply_pending(spark: SparkSession, exports: Exports, state_dir: str, max_files: int = MAX_FILES, max_runs: int | None = None) -> int:
+    """Apply pending files in runs of ``max_files``, at most ``max_runs`` of them; returns how many files were applied.
+
+    The exports are searched for new files once, not before every run.
+    """
+    pending = (tuple(row) for row in pending_files(spark, exports, state_dir).toLocalIterator())
+    applied = runs = 0
+    while (max_runs is None or runs < max_runs) and (files := list(islice(pending, max_files))):
+        apply_files(spark, exports, state_dir, files)
+        applied += len(files)
+        runs += 1
+    return applied
 
 
 def run_to_completion(spark: SparkSession, exports: Exports, state_dir: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
-    """Apply every pending export file, in runs of ``max_files``, and return the orders.
+    """Apply every pending export file and return the orders.
 
     Calling this again with the same ``state_dir``, after a stop or when files
     have arrived, applies only what is new.
     """
     path = state_dir or fresh_dir(spark, "silver-incremental")
-    while apply_files(spark, exports, path, max_files):
-        pass
-    return current_orders(spark, path)
+    apply_pending(spark, exports, path, max_files)
+    return current_orders(spark, exports, path)

@@ -427,6 +427,21 @@ def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.order_line_totals(gold["ai_orders"], gold["ai_order_items"])
 
 
+def monthly_report(spark: SparkSession, base_dir: str, path: str | None = None, months: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Store gold by month under ``path`` and report each location's months from the stored tables.
+
+    ``months`` (first and last) limits the report; then only these months and the one before are read.
+    """
+    from platewise.plans.monthly import months_before, publish_months, read_months
+
+    stored = path or fresh_dir(spark, "gold-months")
+    publish_months(spark, _w(spark, base_dir).exports, stored)
+    if months is None:
+        return A.monthly_report(*read_months(spark, stored))
+    report = A.monthly_report(*read_months(spark, stored, months_before(months[0]), months[1]))
+    return report.where(F.col("month") >= months[0].replace(day=1))
+
+
 def _go(spark, base_dir):
     return _w(spark, base_dir).gold_orders
 

@@ -22,8 +22,8 @@ DATED_TABLES = ("square_orders", "square_payments", "doordash_orders", "toast_or
 
 
 def export_date(col: str = "export_file"):
-    """The export date carried in an export file name."""
-    return F.to_date(F.regexp_extract(F.col(col), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    """The export date carried in an export file name; null if it has none."""
+    return F.regexp_extract(F.col(col), r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
 
 
 def upsert(existing: DataFrame, batch: DataFrame, keys=ORDER_KEY) -> DataFrame:

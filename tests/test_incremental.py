@@ -30,15 +30,19 @@ def _same(a, b):
 def test_incremental_upsert_resumes_and_matches_rebuild(spark, tiny_dir):
     exports = Exports(spark, tiny_dir)
     state = tempfile.mkdtemp(prefix="inc-", dir="/tmp")
-    first = I.apply_files(spark, exports, state, max_files=100)
-    assert len(first) == 100
-    # a restart skips what was applied and continues with the next files
-    assert not set(first) & set(I.apply_files(spark, exports, state, max_files=100))
+    assert I.apply_pending(spark, exports, state, max_files=100, max_runs=1) == 100
+    dates = [r[0] for r in I.pending_files(spark, exports, state).select(export_date()).collect()]
+    applied = spark.read.parquet(f"{state}/_applied")
+    # the oldest days of all vendors come first, and a restart continues after them
+    assert applied.agg(F.max(export_date())).first()[0] <= min(dates)
+    assert dates == sorted(dates)
+    assert applied.select("table").distinct().count() == len(DATED_TABLES)
+    assert I.apply_pending(spark, exports, state, max_files=150, max_runs=2) == 300
     result = I.run_to_completion(spark, exports, state)
-    assert I.apply_files(spark, exports, state) == []
+    assert I.apply_pending(spark, exports, state) == 0
     expected = Silver(exports)
     _same(result, expected.orders)
-    _same(I.current_lines(spark, state), expected.order_items)
+    _same(I.current_lines(spark, exports, state), expected.order_items)
 
 
 def test_late_and_undated_files_are_applied(spark, tiny_dir):
@@ -54,6 +58,18 @@ def test_late_and_undated_files_are_applied(spark, tiny_dir):
     _same(I.run_to_completion(spark, after, state), Silver(after).orders)
 
 
+def test_lookups_that_arrive_late_count(spark, tiny_dir):
+    exports = Exports(spark, tiny_dir)
+    lookups = ("square_locations", "item_catalog", "square_catalog")
+    early = exports.with_tables(**{table: exports[table].limit(20) for table in lookups})
+    state = tempfile.mkdtemp(prefix="lookups-", dir="/tmp")
+    before = I.run_to_completion(spark, early, state).count()
+    result = I.run_to_completion(spark, exports, state)
+    assert result.count() > before
+    _same(result, Silver(exports).orders)
+    _same(I.current_lines(spark, exports, state), Silver(exports).order_items)
+
+
 def test_a_second_rebuild_replaces_the_first(spark, tiny_dir):
     exports = Exports(spark, tiny_dir)
     out = tempfile.mkdtemp(prefix="silver-", dir="/tmp")
