@@ -211,7 +211,8 @@ def _repeats_of_frequent(stretched: DataFrame, length: int, max_group: int) -> D
 def repeated_starts(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, max_group: int = MAX_GROUP) -> DataFrame:
     """(doc_id, first, last): where strings of ``length`` bytes start that also start elsewhere. ``texts``: (doc_id, data)."""
     named = store(_named(texts, length, gram), "stretches")
-    again = named.groupBy("name").count().where("count > 1").select("name")
+    # Stored first, so that the join sees both sides as they are and can split a frequent name.
+    again = store(named.groupBy("name").count().where("count > 1").select("name"), "names")
     places = store(named.join(again, "name"), "places")
     # Stretches with equal bytes repeat throughout; of each kind one is compared with the others of its name.
     kinds = store(places.groupBy("name", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("one")), "kinds")
