@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from platewise.functions.money import cents_to_dollars as dollars
 from platewise.functions.times import in_range, period_bounds, ts_literal
 from platewise.functions.zones import zone_or_utc
+from platewise.operators.catalog import product_key
 from platewise.operators.dedup import newest_per_key
 
 COMPLETED = ("completed",)
@@ -317,6 +318,28 @@ def monthly_report(gold_orders: DataFrame, gold_items: DataFrame, statuses: Sequ
     )
 
 
+def marketplace_markup(gold_items: DataFrame, marketplace: str = "doordash", statuses: Sequence[str] = COMPLETED) -> DataFrame:
+    """What a unit of each product costs on the marketplace and in the restaurants, in cents, for products sold in both.
+
+    Products are matched by name across vendors. ``markup_pct`` is null when the house price is 0.
+    """
+    lines = gold_items.where(F.col("order_status").isin(*statuses) & (F.col("quantity") > 0)).withColumn("product", product_key(F.col("item_name")))
+    there = F.col("source_name") == marketplace
+
+    def total(of: str, where: Column) -> Column:
+        return F.sum(F.when(where, F.col(of)))
+
+    sums = lines.where("product <> ''").groupBy("product").agg(
+        total("quantity", there).alias("marketplace_units"), total("total_price", there).alias("there"),
+        total("quantity", ~there).alias("house_units"), total("total_price", ~there).alias("here"),
+    )
+    prices = sums.where("marketplace_units > 0 and house_units > 0").withColumns(
+        {"marketplace_price": F.col("there") / F.col("marketplace_units"), "house_price": F.col("here") / F.col("house_units")}
+    )
+    markup = F.try_divide(F.col("marketplace_price") - F.col("house_price"), F.col("house_price")) * 100
+    return prices.select("product", "marketplace_price", "house_price", markup.alias("markup_pct"), "marketplace_units")
+
+
 # ------------------------------------------------------------ order-level derivations
 
 def cents_to_dollars(gold_orders: DataFrame) -> DataFrame:

@@ -268,13 +268,18 @@ def catalog_coverage(lines: DataFrame) -> DataFrame:
     return agg.withColumn("unmatched_share", (F.col("unmatched_lines") / F.col("lines")).cast("double"))
 
 
+# Accented Latin letters of menus and the plain letters they stand for.
+ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿāăąćčďēęěğīıłńňōőřśšşťūůűźżž"
+PLAIN = "aaaaaaceeeeiiiinooooouuuuyyaaaccdeeegiilnnoorssstuuuzzz"
+
+
 def product_key(clean_name) -> F.Column:
-    """Vendor-neutral product key of a cleaned name: lower case, letters and digits only.
+    """Vendor-neutral product key of a cleaned name: lower case without accents, letters and digits only.
 
     'French Fries Large' and 'Large French fries' differ, which is intended:
     word order carries the size in the cleaned names.
     """
-    return F.regexp_replace(F.lower(clean_name), r"(?U)[^\p{L}\p{N}]+", "")
+    return F.translate(F.regexp_replace(F.lower(clean_name), r"(?U)[^\p{L}\p{N}]+", ""), ACCENTED, PLAIN)
 
 
 def cross_vendor_item_match(generated: DataFrame, curated: DataFrame) -> DataFrame:

@@ -40,13 +40,13 @@ def message_ingest(messages: DataFrame, threads: DataFrame) -> tuple[DataFrame,
     return accepted, rejected
 
 
-def accepted_messages(messages: DataFrame, threads: DataFrame) -> DataFrame:
-    """Accepted messages only, as a semi-join on (conversation_id, account_id)."""
+def accepted_messages(messages: DataFrame, threads: DataFrame, *more: str) -> DataFrame:
+    """Accepted messages only, as a semi-join on (conversation_id, account_id); with ``more`` of their columns."""
     ok = messages.where(
         F.col("content").isNotNull() & (F.col("content") != "") & F.col("role").isin(*ROLES)
     )
     return ok.join(threads.select("conversation_id", "account_id"), ["conversation_id", "account_id"], "left_semi").select(
-        *MESSAGE_COLUMNS
+        *MESSAGE_COLUMNS, *more
     )
 
 
@@ -128,3 +128,28 @@ def schema_usage(messages: DataFrame) -> DataFrame:
     return known.join(counts, "name", "left").select(
         "kind", "name", "in_gold", F.coalesce("queries", F.lit(0).cast("long")).alias("queries"), "last_used"
     )
+
+
+def response_report(messages: DataFrame, threads: DataFrame) -> DataFrame:
+    """Per UTC day: questions asked, how many were answered, how fast, and how many answers ran SQL that breaks the rules.
+
+    A question is answered if the next accepted message of its conversation is the
+    assistant's; the answer counts on the question's day. ``p95_seconds`` is the least
+    time that 95 of 100 answers don't exceed.
+    """
+    accepted = accepted_messages(messages, threads, "metadata.sql")
+    in_turn = Window.partitionBy("conversation_id").orderBy("created_at", "message_id")
+    following = F.lead(F.struct("role", "created_at", "sql")).over(in_turn)
+    questions = accepted.withColumn("next", following).where(F.col("role") == "user")
+    answered = F.coalesce(F.col("next.role") == "ai", F.lit(False))
+    seconds = F.when(answered, (F.unix_micros("next.created_at") - F.unix_micros("created_at")) / 1e6)
+    sql = F.col("next.sql")
+    refused = answered & sql.isNotNull() & (audit_label(sql) != "valid")
+    judged = questions.select(F.to_date("created_at").alias("day"), answered.alias("answered"), refused.alias("refused"), seconds.alias("seconds"))
+    return judged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count_if("answered").alias("answered"),
+        F.count_if("refused").alias("refused_sql"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY seconds)").cast("double").alias("p95_seconds"),
+    )

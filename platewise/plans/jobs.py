@@ -427,6 +427,10 @@ def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.order_line_totals(gold["ai_orders"], gold["ai_order_items"])
 
 
+def marketplace_markup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.marketplace_markup(_gi(spark, base_dir))
+
+
 def monthly_report(spark: SparkSession, base_dir: str, path: str | None = None, months: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Store gold by month under ``path`` and report each location's months from the stored tables.
 
@@ -636,6 +640,11 @@ def sql_log_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return CH.sql_log_audit(messages)
 
 
+def assistant_response_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    threads, messages = _chat(spark, base_dir)
+    return CH.response_report(messages, threads)
+
+
 def schema_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     _, messages = _chat(spark, base_dir)
     return CH.schema_usage(messages)

@@ -193,7 +193,7 @@ gold_orders AS (
 LINES = f"""
 sq_lines AS (
   SELECT o.source_order_id, x.line_pos - 1 AS line_pos, x.l.uid AS source_order_item_id, x.l.catalog_object_id AS catalog_key,
-         CAST(trim(x.l.quantity, ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT) AS quantity,
+         TRY_CAST(trim(x.l.quantity, ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT) AS quantity,
          coalesce(x.l.gross_sales_money.amount, 0) AS total_price
   FROM sq_h o JOIN (SELECT id, unnest(line_items) AS l, generate_subscripts(line_items, 1) AS line_pos FROM sq_new) x ON x.id = o.source_order_id
   JOIN all_h a ON a.source_name = 'square' AND a.source_order_id = o.source_order_id
@@ -585,6 +585,20 @@ idx AS (
 )
 SELECT *, CAST(row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC, conversation_id) AS INTEGER) AS rank FROM idx""",
     "sql_log_audit": SQL_AUDIT,
+    "assistant_response_report": f"""WITH {_ACCEPTED_MESSAGES}, labels AS ({SQL_AUDIT}),
+turns AS (
+  SELECT role, created_at, lead(message_id) OVER t AS next_id, lead(role) OVER t AS next_role, lead(created_at) OVER t AS next_at
+  FROM accepted WINDOW t AS (PARTITION BY conversation_id ORDER BY created_at, message_id)
+),
+questions AS (
+  SELECT CAST(created_at AS DATE) AS day, next_role IS NOT DISTINCT FROM 'ai' AS answered, next_id,
+         CASE WHEN next_role = 'ai' THEN (epoch_us(next_at) - epoch_us(created_at)) / 1e6 END AS seconds
+  FROM turns WHERE role = 'user'
+)
+SELECT day, count(*) AS questions, count(*) FILTER (answered) AS answered,
+       count(*) FILTER (answered AND next_id IN (SELECT message_id FROM labels WHERE label <> 'valid')) AS refused_sql,
+       avg(seconds) AS mean_seconds, quantile_disc(seconds, 0.95) AS p95_seconds
+FROM questions GROUP BY day""",
 }
 
 CATALOG_SOURCES = """
@@ -701,6 +715,23 @@ def _settled(table: str, columns: str) -> str:
 
 
 REFUND_BODIES: dict[str, str] = {
+    "monthly_report": """SELECT location_name, month, orders, CAST(now.revenue AS BIGINT) AS revenue,
+  CASE WHEN before.revenue <> 0 THEN (now.revenue - before.revenue) / before.revenue * 100 END AS change_pct, item_name AS top_item, CAST(units AS BIGINT) AS top_item_units
+FROM (SELECT location_name, CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS orders, sum(total_amount) AS revenue
+      FROM gold_orders WHERE status = 'completed' GROUP BY ALL) now
+LEFT JOIN (SELECT location_name AS place, CAST(date_trunc('month', created_at) AS DATE) AS earlier, sum(total_amount) AS revenue
+      FROM gold_orders WHERE status = 'completed' GROUP BY ALL) before ON place = location_name AND earlier + INTERVAL 1 MONTH = month
+LEFT JOIN (SELECT * FROM (SELECT location_name, CAST(date_trunc('month', order_created_at) AS DATE) AS month, item_name, sum(quantity) AS units
+      FROM gold_order_items WHERE order_status = 'completed' AND item_name <> '' GROUP BY 1, 2, 3) AS sold
+      QUALIFY row_number() OVER (PARTITION BY sold.location_name, sold.month ORDER BY units DESC, item_name) = 1) top USING (location_name, month)""",
+    "marketplace_markup": """SELECT product, there AS marketplace_price, here AS house_price,
+  CASE WHEN here <> 0 THEN (there - here) / here * 100 END AS markup_pct, CAST(units AS BIGINT) AS marketplace_units
+FROM (
+  SELECT regexp_replace(strip_accents(lower(item_name)), '[^\\p{L}\\p{N}]+', '', 'g') AS product,
+    sum(quantity) FILTER (source_name = 'doordash') AS units, sum(total_price) FILTER (source_name = 'doordash') / units AS there,
+    sum(total_price) FILTER (source_name <> 'doordash') / sum(quantity) FILTER (source_name <> 'doordash') AS here
+  FROM gold_order_items WHERE order_status = 'completed' AND quantity > 0 GROUP BY 1
+) WHERE product <> '' AND there IS NOT NULL AND here IS NOT NULL""",
     "gold_publish": """SELECT o.source_name, o.source_order_id, o.location_name, o.created_at, o.status, o.total_amount,
   count(i.order_id) AS lines, CAST(coalesce(sum(i.quantity), 0) AS BIGINT) AS units,
   CAST(coalesce(sum(i.total_price), 0) AS BIGINT) AS lines_total

@@ -126,3 +126,31 @@ def test_schema_usage_counts_whole_words_once_per_valid_message(spark):
     assert found["field", "status"][1] == 1
     assert found["table", "orders"] == (False, 0, None)
     assert len([name for kind, name in found if kind == "table"]) == 5
+
+
+def test_items_of_one_product_meet_across_vendors(spark):
+    from platewise.operators.catalog import cross_vendor_item_match
+
+    generated = [
+        ("square", "V1", "Café Latte", "Coffee"), ("doordash", "D1", "CAFE LATTE", "Drinks"), ("toast", "T1", "Latte", "Drinks"),
+        ("toast", "T2", "French Fries", "Sides"), ("doordash", "D2", "!!", "Sides"),
+    ]
+    curated = [("toast", "T1", "Cafe latte", "Coffee"), ("toast", "T2", "", None)]
+    columns = "source_name string, source_item_id string, name string, category string"
+    found = cross_vendor_item_match(spark.createDataFrame(generated, columns), spark.createDataFrame(curated, columns))
+    got = {r["product_key"]: (r["vendors"], r["n_items"], [i["source_item_id"] for i in r["items"]]) for r in found.collect()}
+    assert got == {"cafelatte": (["doordash", "square", "toast"], 3, ["D1", "V1", "T1"]), "frenchfries": (["toast"], 1, ["T2"])}
+
+
+def test_alerts_fire_by_rule(spark):
+    from platewise.streaming.alerts import alert_rules
+
+    orders = [
+        ("big", "L", 50_000, "completed", True), ("small", "L", 49_999, "completed", True), ("back", "L", -5, "completed", True),
+        ("off", "L", 90_000, "cancelled", True), ("lost", None, 90_000, "completed", False),
+    ]
+    table = spark.createDataFrame(orders, "source_order_id string, location_id string, total_amount long, status string, accepted boolean").selectExpr(
+        "*", "'toast' AS source_name", "'x' AS location_name", "timestamp '2025-01-01' AS created_at", "'f' AS export_file", "0L AS export_pos"
+    )
+    got = sorted((r["source_order_id"], r["rule"]) for r in alert_rules(table).collect())
+    assert got == [("back", "negative_total"), ("big", "large_order"), ("lost", "unknown_location"), ("off", "cancelled_order"), ("off", "large_order")]
