@@ -1,25 +1,33 @@
 """Documents that contain benchmark items.
 
-Runs of five words that a document shares with an item place the item in the
-document; the window of as many words as the item has is fingerprinted there by
-SimHash. Windows within the chosen number of bits of the item, found by an index
-over blocks of the fingerprint, are compared exactly: by the weight of the runs
-of words that both have. An item that is 0.8 alike shares a run with its window,
-so none is missed by starting from shared runs.
+Windows of as many words as an item has are fingerprinted by SimHash. Items of
+that length within the chosen number of bits are found by an index over blocks
+of the fingerprint, then compared exactly: by the weight of the runs of words
+that both have.
+
+Only windows that can match are cut. A window that is 0.8 alike lacks at most a
+fifth of the item's runs by weight, so it has one of any runs that weigh more
+than that. The item's rarest runs in the documents are taken for this, and stock
+phrases lead to no windows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.common import broadcast_if_small, cut
+from platewise.llm.common import broadcast_if_small, cut, store
 from platewise.llm.term_votes import blocks, distance, fingerprint_terms
 
 RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Of 128 bits. Texts that are 0.8 alike differ in about 20 of them, with a deviation of 4.
-RADIUS = 40
+# Of 128 bits. Items altered up to a similarity of 0.8 were at most 35 bits apart, unrelated texts at least 44.
+RADIUS = 37
+# With one bit flipped in each block, half as many blocks do: of 37 differing bits in 19 blocks, one has at most one.
+BLOCKS = RADIUS // 2 + 1
+FLIPS = [0, *(1 << bit for bit in range(-(-128 // BLOCKS)))]
 
 
 def _words(text: Column) -> Column:
@@ -27,14 +35,14 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _runs(words: Column) -> Column:
-    """Hash of each run of five words; of all words if there are fewer."""
+def _runs(words: Column, size: int = RUN_WORDS) -> Column:
+    """Hash of each run of ``size`` words; of all words if there are fewer."""
 
     def runs(found: Column) -> Column:
         def one(word: Column, i: Column) -> Column:
-            return F.xxhash64(word, *(F.try_element_at(found, (i + k + 1).cast("int")) for k in range(1, RUN_WORDS)))
+            return F.xxhash64(word, *(F.try_element_at(found, (i + k + 1).cast("int")) for k in range(1, size)))
 
-        heads = F.slice(found, 1, F.greatest(F.size(found) - (RUN_WORDS - 1), F.least(F.size(found), F.lit(1))))
+        heads = F.slice(found, 1, F.greatest(F.size(found) - (size - 1), F.least(F.size(found), F.lit(1))))
         return F.transform(heads, one)
 
     return F.transform(F.array(words), runs)[0]
@@ -48,9 +56,74 @@ def _weighted_runs(rows: DataFrame, keys: list[str]) -> DataFrame:
     return runs.select(*keys, "run.term", "run.weight")
 
 
-def _by_block(prints: DataFrame, name: str) -> DataFrame:
-    """The fingerprints, renamed, under each of their blocks."""
-    return prints.withColumn("block", F.explode(blocks(F.col("print"), RADIUS))).withColumnRenamed("print", name)
+def _contents(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with their words and length under one name, so that copies are searched and compared once."""
+    return rows.withColumn(name, F.md5(F.concat_ws(" ", F.col("n_words").cast("string"), F.col("words"))))
+
+
+def _shared_runs(texts: DataFrame, bench: DataFrame) -> DataFrame:
+    """(doc_id, at, run) of the runs in ``texts`` that some item has; items under five words are one run."""
+    short = bench.select("n_words").where(F.col("n_words") < RUN_WORDS).distinct().collect()
+    wanted = broadcast_if_small(bench.select(F.explode(_runs(F.col("words"))).alias("run")).distinct())
+    found = [
+        texts.select("doc_id", F.posexplode(_runs(F.col("words"), size)).alias("at", "run")).join(wanted, "run")
+        for size in (RUN_WORDS, *(row["n_words"] for row in short))
+    ]
+    return store(reduce(DataFrame.unionByName, found), "shared-runs")
+
+
+def _rarest_runs(bench: DataFrame, hits: DataFrame, min_similarity: float) -> DataFrame:
+    """(item, run): of each item, the rarest runs that no window ``min_similarity`` alike can lack altogether."""
+    weights = _weighted_runs(bench, ["item"]).groupBy("item", F.col("term").alias("run")).agg(F.sum("weight").alias("weight"))
+    counted = weights.join(hits.groupBy("run").agg(F.count("*").alias("n")), "run", "left").na.fill(0, ["n"])
+    item = Window.partitionBy("item")
+    rarer = F.sum("weight").over(item.orderBy("n", "run").rowsBetween(Window.unboundedPreceding, -1))
+    # The small addend keeps rounding from losing a window that is just alike enough.
+    missing = (1 - min_similarity + 1e-9) * F.sum("weight").over(item)
+    return counted.select("item", "run", (F.coalesce(rarer, F.lit(0)) <= missing).alias("needed")).where("needed").drop("needed")
+
+
+def _cut_windows(docs: DataFrame, bench: DataFrame, min_similarity: float) -> DataFrame:
+    """(doc_id, first_word, n_words, words, window) of the windows that may be alike an item of their length."""
+    hits = _shared_runs(docs.select("doc_id", _words(F.col("text")).alias("words")), bench)
+    places = bench.select("item", "n_words", F.posexplode(_runs(F.col("words"))).alias("place", "run"))
+    starts = places.join(_rarest_runs(bench, hits, min_similarity), ["item", "run"]).select("run", "place", "n_words").distinct()
+    aligned = hits.join(broadcast_if_small(starts), "run").select("doc_id", (F.col("at") - F.col("place")).alias("aligned"), "n_words")
+    wanted = broadcast_if_small(aligned.distinct())
+    # Only documents with a window are split into words again.
+    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", _words(F.col("text")).alias("text_words"))
+    # Words added or left out before the run move the window's start by no more than what may differ.
+    shift = F.ceil((1 - min_similarity) * F.col("n_words")).cast("int")
+    first = F.explode(F.sequence(*(F.greatest(F.col("aligned") + by, F.lit(0)) for by in (-shift, shift)))).alias("first_word")
+    placed = texts.join(wanted, "doc_id").select("doc_id", "n_words", "text_words", first)
+    whole = placed.where((F.col("first_word") == 0) | (F.col("first_word") + F.col("n_words") <= F.size("text_words")))
+    window = F.expr("slice(text_words, first_word + 1, n_words)").alias("words")
+    return store(_contents(whole.select("doc_id", "first_word", "n_words", window), "window"), "windows")
+
+
+def _near_items(windows: DataFrame, bench: DataFrame) -> DataFrame:
+    """(window, item) of equal length whose fingerprints are within ``RADIUS`` bits."""
+
+    def prints(rows: DataFrame, name: str) -> DataFrame:
+        keys = [name, "n_words"]
+        found = cut(fingerprint_terms(_weighted_runs(rows, keys), keys)).withColumnRenamed("print", f"{name}_print")
+        return found.withColumn("block", F.explode(blocks(F.col(f"{name}_print"), BLOCKS - 1))).select("*", "block.*").drop("block")
+
+    flips = F.explode(F.array(*(F.lit(flip).cast("long") for flip in FLIPS)))
+    index = prints(bench, "item").withColumn("flip", flips).withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
+    found = prints(windows, "window").join(broadcast_if_small(index), ["n_words", "number", "value"])
+    return cut(found.where(distance(F.col("window_print"), F.col("item_print")) <= RADIUS).select("window", "item").distinct())
+
+
+def _alike(near: DataFrame, windows: DataFrame, bench: DataFrame, min_similarity: float) -> DataFrame:
+    """(window, item, similarity) of the pairs alike enough: weight in common by weight of all, repeated runs counted."""
+
+    def weights(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return near.join(_weighted_runs(rows, [key]).groupBy(key, "term").agg(F.sum("weight").alias(name)), key)
+
+    both = weights(windows, "window", "own").join(weights(bench, "item", "wanted"), ["window", "item", "term"], "full").na.fill(0, ["own", "wanted"])
+    similarity = (F.sum(F.least("own", "wanted")) / F.sum(F.greatest("own", "wanted"))).alias("similarity")
+    return both.groupBy("window", "item").agg(similarity).where(F.col("similarity") >= min_similarity)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -58,47 +131,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     ``items`` has (item_id, text). Case, signs and white space don't count. Null
     texts and items without a word match nothing; a document shorter than an
-    item is compared whole; repeated items are reported under each id.
+    item is compared whole; repeated items are reported under each id, repeated
+    documents once. An item under five words is found wherever just these words
+    follow each other, so leave out of ``items`` what is too common to tell a leak.
     """
-    bench = cut(items.select("item_id", _words(F.col("text")).alias("words")).where("size(words) > 0").distinct())
-    starts = bench.select("item_id", F.size("words").alias("n_words"), F.posexplode(_runs(F.col("words"))).alias("place", "run"))
-    texts = docs.select(F.col(id_col).alias("doc_id"), _words(F.col(text_col)).alias("words"))
-    hits = (
-        texts.select("doc_id", F.posexplode(_runs(F.col("words"))).alias("at", "run"))
-        .join(broadcast_if_small(starts), "run")
-        .select("doc_id", "item_id", "n_words", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("first_word"))
-        .distinct()
-    )
-    window = F.expr("slice(words, first_word + 1, n_words)").alias("words")
-    windows = cut(texts.join(hits, "doc_id").select("doc_id", "item_id", "first_word", window))
-
-    place = ["doc_id", "item_id", "first_word"]
-    window_runs, item_runs = _weighted_runs(windows, place), _weighted_runs(bench, ["item_id"])
-    near = (
-        _by_block(fingerprint_terms(window_runs, place), "x")
-        .join(_by_block(fingerprint_terms(item_runs, ["item_id"]), "y"), ["item_id", "block"])
-        .where(distance(F.col("x"), F.col("y")) <= RADIUS)
-        .select(*place)
-        .distinct()
-    )
-    return _verify(near, windows, bench, place, min_similarity)
-
-
-def _verify(near: DataFrame, windows: DataFrame, bench: DataFrame, place: list[str], min_similarity: float) -> DataFrame:
-    """The candidates whose runs are alike: weight in common by weight of all, repeated runs counted."""
-    def weights(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        return _weighted_runs(rows, keys).groupBy(*keys, "term").agg(F.sum("weight").alias(name))
-
-    candidates = near.join(windows, place)
-    own = weights(candidates, place, "own")
-    wanted = near.join(weights(bench, ["item_id"], "wanted"), "item_id")
-    both = own.join(wanted, [*place, "term"], "full").na.fill(0, ["own", "wanted"])
-    alike = both.groupBy(*place).agg((F.sum(F.least("own", "wanted")) / F.sum(F.greatest("own", "wanted"))).alias("similarity"))
-    sizes = bench.select("item_id", F.size("words").alias("n_words"))
-    best = alike.where(F.col("similarity") >= min_similarity).groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("similarity", (-F.col("first_word")).alias("before"))).alias("best")
-    )
-    return best.join(sizes, "item_id").select("doc_id", "item_id", "best.similarity", (-F.col("best.before")).alias("first_word"), "n_words")
+    words = items.select("item_id", _words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
+    named = cut(_contents(words.where("n_words > 0"), "item").distinct())
+    bench = named.select("item", "n_words", "words").distinct()
+    windows = _cut_windows(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), bench, min_similarity)
+    different = windows.select("window", "n_words", "words").dropDuplicates(["window"])
+    alike = _alike(_near_items(different, bench), different, bench, min_similarity)
+
+    places = windows.select("doc_id", "first_word", "n_words", "window").join(alike, "window").join(named.select("item", "item_id"), "item")
+    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "n_words")).alias("best")
+    found = places.groupBy("doc_id", "item_id").agg(best)
+    return found.select("doc_id", "item_id", "best.similarity", (-F.col("best.before")).alias("first_word"), "best.n_words")
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -238,6 +239,54 @@ def test_leaks_are_found_at_their_place(spark):
     assert benchmark_leaks.drop_leaks(docs, bench).count() == len(texts) - 3
 
 
+def alike(a: list[str], b: list[str]) -> float:
+    """Similarity by weighted runs of five words, computed plainly."""
+    runs = [Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))) for words in (a, b)]
+    weigh = lambda counts: sum(n * min(len(run[0]), 16) for run, n in counts.items())
+    return weigh(runs[0] & runs[1]) / weigh(runs[0] | runs[1])
+
+
+def test_leaks_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(19)
+    items = [sentence(rng, n, 3000).split() for n in (2, 4, 5, 9, 15, 25, 40, 40, 59)]
+    texts = [sentence(rng, 60, 3000).split() for _ in range(5)]
+    for item in items * 12:
+        # Made-up edits: cut at an end, one word changed, added or left out.
+        copy, i = list(item), rng.randrange(len(item))
+        copy[i : i + rng.randrange(2)] = [["new"], [], copy[i : i + 1]][rng.randrange(3)]
+        copy = copy[rng.randrange(1 + len(item) // 12) :]
+        texts.append([*sentence(rng, rng.randrange(30), 3000).split(), *copy, *sentence(rng, rng.randrange(30), 3000).split()])
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            score = max(alike(text[at : at + len(item)], item) for at in range(max(len(text) - len(item), 0) + 1)) if text else 0
+            if score >= 0.8:
+                expected[d, i] = score
+    docs = spark.createDataFrame([(d, " ".join(text)) for d, text in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in benchmark_leaks.find_leaks(docs.union(docs.limit(20)), bench).collect()}
+    assert len(expected) > 50 and found == pytest.approx(expected)
+
+
+def test_stock_phrases_lead_to_no_windows(spark):
+    rng = random.Random(20)
+    phrase = "all rights reserved by the owner"
+    items = [(i, f"{sentence(rng, 20, 5000)} {phrase}") for i in range(40)]
+    texts = [f"{sentence(rng, 40, 5000)} {phrase}" for _ in range(40)] + [items[7][1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = benchmark_leaks._contents(
+        spark.createDataFrame(items, "item_id long, text string").select(F.split("text", " ").alias("words")).withColumn("n_words", F.size("words")), "item"
+    )
+    assert {r["doc_id"] for r in benchmark_leaks._cut_windows(docs, bench, 0.8).collect()} == {40}
+
+
+def test_short_items_are_found_inside_documents(spark):
+    docs = table(spark, ["The capital of France is Paris today", "The capital is in France", "Capital of France", None])
+    bench = spark.createDataFrame([(1, "capital of France"), (2, "capital of france!")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["first_word"]) for r in benchmark_leaks.find_leaks(docs, bench).collect()}
+    assert found == {(0, 1, 1), (0, 2, 1), (2, 1, 0), (2, 2, 0)}
+
+
 def test_fingerprints_and_their_neighbours(spark):
     rng = random.Random(10)
     long = sentence(rng, 3000)
