@@ -94,10 +94,13 @@ def _cut_windows(docs: DataFrame, bench: DataFrame, min_similarity: float) -> Da
     texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", _words(F.col("text")).alias("text_words"))
     # Words added or left out before the run move the window's start by no more than what may differ.
     shift = F.ceil((1 - min_similarity) * F.col("n_words")).cast("int")
-    first = F.explode(F.sequence(*(F.greatest(F.col("aligned") + by, F.lit(0)) for by in (-shift, shift)))).alias("first_word")
-    placed = texts.join(wanted, "doc_id").select("doc_id", "n_words", "text_words", first)
-    whole = placed.where((F.col("first_word") == 0) | (F.col("first_word") + F.col("n_words") <= F.size("text_words")))
-    window = F.expr("slice(text_words, first_word + 1, n_words)").alias("words")
+    begin, end = (F.greatest(F.col("aligned") + by, F.lit(0)) for by in (-shift, shift))
+    # The stretch around the starts is cut out first, so that a long text isn't copied for each of them.
+    stretch = F.slice("text_words", begin + 1, F.col("n_words") + 2 * shift).alias("stretch")
+    stretches = texts.join(wanted, "doc_id").select("doc_id", "n_words", begin.alias("begin"), end.alias("end"), stretch, F.size("text_words").alias("size"))
+    placed = stretches.withColumn("first_word", F.explode(F.sequence("begin", "end")))
+    whole = placed.where((F.col("first_word") == 0) | (F.col("first_word") + F.col("n_words") <= F.col("size")))
+    window = F.expr("slice(stretch, first_word - begin + 1, n_words)").alias("words")
     return store(_contents(whole.select("doc_id", "first_word", "n_words", window), "window"), "windows")
 
 
@@ -106,13 +109,13 @@ def _near_items(windows: DataFrame, bench: DataFrame) -> DataFrame:
 
     def prints(rows: DataFrame, name: str) -> DataFrame:
         keys = [name, "n_words"]
-        found = cut(fingerprint_terms(_weighted_runs(rows, keys), keys)).withColumnRenamed("print", f"{name}_print")
+        found = store(fingerprint_terms(_weighted_runs(rows, keys), keys), f"{name}-prints").withColumnRenamed("print", f"{name}_print")
         return found.withColumn("block", F.explode(blocks(F.col(f"{name}_print"), BLOCKS - 1))).select("*", "block.*").drop("block")
 
     flips = F.explode(F.array(*(F.lit(flip).cast("long") for flip in FLIPS)))
     index = prints(bench, "item").withColumn("flip", flips).withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
     found = prints(windows, "window").join(broadcast_if_small(index), ["n_words", "number", "value"])
-    return cut(found.where(distance(F.col("window_print"), F.col("item_print")) <= RADIUS).select("window", "item").distinct())
+    return store(found.where(distance(F.col("window_print"), F.col("item_print")) <= RADIUS).select("window", "item").distinct(), "near-items")
 
 
 def _alike(near: DataFrame, windows: DataFrame, bench: DataFrame, min_similarity: float) -> DataFrame:
