@@ -45,8 +45,12 @@ def hex64(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet to a new folder in the shared one, and read from there; smaller than a checkpoint."""
+def store(df: DataFrame, label: str, row_group: int | None = None) -> DataFrame:
+    """``df`` written as Parquet to a new folder in the shared one, and read from there; smaller than a checkpoint.
+
+    Spark reads up to 4096 rows of a row group at once. For large rows,
+    ``row_group`` (bytes) keeps what a task holds in memory small.
+    """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    (df.write.option("parquet.block.size", row_group) if row_group else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -26,8 +26,10 @@ from platewise.llm.common import store
 
 # Percent of the normaliser that depends on a document's length.
 LENGTH_SHARE = 75
-# Documents of one index block.
-BLOCK_DOCUMENTS = 512
+# Documents of one index block, and terms (repeats included) if it has more than one document.
+BLOCK_DOCUMENTS, BLOCK_TERMS = 512, 200_000
+# Bytes of index blocks that a task reads at once, about.
+ROW_GROUP = 8 << 20
 # Queries that are answered in one pass over the index.
 BLOCK_QUERIES = 2000
 
@@ -98,12 +100,13 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             n = batch["text"].map(lambda text: len(terms_of(text)))
             m = 100 - LENGTH_SHARE + LENGTH_SHARE * n * n_documents // max(n_terms, 1)
             for m, stratum in batch[n > 0].groupby(m):
-                for at in range(0, len(stratum), BLOCK_DOCUMENTS):
-                    part = stratum.iloc[at : at + BLOCK_DOCUMENTS]
+                size = min(BLOCK_DOCUMENTS, max(1, BLOCK_TERMS // n[stratum.index].max()))
+                for at in range(0, len(stratum), size):
+                    part = stratum.iloc[at : at + size]
                     yield pd.DataFrame([_block(m, part["doc_id"], part["text"])])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return Index(store(texts.mapInPandas(run, _BLOCK.format(id=kind)), "strata"), n_documents or 0)
+    return Index(store(texts.mapInPandas(run, _BLOCK.format(id=kind)), "strata", ROW_GROUP), n_documents or 0)
 
 
 def _queries(texts: list[str | None]) -> Queries:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import urllib.parse
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from platewise.llm import ranked_search
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -58,6 +61,22 @@ def test_finds_the_best_documents_of_each_query(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == every_score(docs, items, 7)
 
 
+def test_a_task_reads_few_blocks_at_once(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "BLOCK_DOCUMENTS", 1)
+    monkeypatch.setattr(ranked_search, "ROW_GROUP", 100_000)
+    docs = documents(spark, {n: " ".join(f"w{n}x{i}" for i in range(300)) for n in range(900)}).coalesce(1)
+    [path] = ranked_search.build_index(docs).blocks.inputFiles()
+    stored = pq.ParquetFile(urllib.parse.urlparse(path).path).metadata
+    assert max(stored.row_group(k).num_rows for k in range(stored.num_row_groups)) <= 200
+
+
+def test_long_documents_make_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "BLOCK_TERMS", 1000)
+    docs = documents(spark, {n: "a b " * 200 for n in range(9)} | {9: "a b " * 3000}).coalesce(1)
+    blocks = ranked_search.build_index(docs).blocks.selectExpr("size(documents)").collect()
+    assert sorted(size for (size,) in blocks) == [1, 1, 2, 2, 2, 2]
+
+
 def test_nothing_to_search_gives_nothing(spark):
     empty = documents(spark, {0: None, 1: "--"})
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
