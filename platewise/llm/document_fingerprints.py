@@ -84,6 +84,9 @@ def count_near(prints: DataFrame, asked: DataFrame, radius: int = RADIUS) -> Dat
     flipped. That finds every fingerprint within 11 bits, as one of six blocks
     then differs in one bit at most, and nearly all within 17. Equal
     fingerprints are searched and found once, so copies cost one row.
+
+    The search always shuffles: Spark judges the rows by what they are made
+    from, which is far less, and would send them whole to every executor.
     """
     masks = [_words(bits) for bits in _masks()]
 
@@ -108,6 +111,6 @@ def count_near(prints: DataFrame, asked: DataFrame, radius: int = RADIUS) -> Dat
     differing = lambda mask: F.bit_count(apart[0].bitwiseAND(F.lit(mask[0]).cast("long"))) + F.bit_count(apart[1].bitwiseAND(F.lit(mask[1]).cast("long")))
     # A pair that several blocks find counts in the first of them.
     first = F.coalesce(*(F.when(differing(mask) <= 1, k) for k, mask in enumerate(masks)))
-    pairs = queries.join(stored, "key").where((differing([-1, -1]) <= radius) & (first == F.col("k")))
+    pairs = queries.hint("merge").join(stored, "key").where((differing([-1, -1]) <= radius) & (first == F.col("k")))
     found = pairs.groupBy("p0", "p1").agg(F.sum("n").alias("n_near"), F.sort_array(F.collect_list(F.array("o0", "o1"))).alias("near"))
     return asked.select("doc_id", "print").join(found.withColumn("print", F.array("p0", "p1")), "print").select("doc_id", "n_near", "near")

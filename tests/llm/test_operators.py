@@ -312,6 +312,14 @@ def test_edited_copies_are_found_by_fingerprint(spark):
     assert all(r["n_near"] == 2 and r["near"] == sorted([rows[i], rows[i ^ 1]]) for i, r in found.items()) and len(found) == 80
 
 
+def test_the_fingerprint_search_is_not_broadcast(spark, capsys):
+    near = document_fingerprints.count_near(*[spark.range(50).selectExpr("id AS doc_id", "array(xxhash64(id), id) AS print")] * 2)
+    near.collect()
+    near.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     rng = random.Random(11)
     good = [sentence(rng, 80) + "." for _ in range(60)]
