@@ -7,7 +7,7 @@ long words say more about a text. Everything runs on Spark's own expressions.
 
 from __future__ import annotations
 
-import random
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,6 @@ BITS = 64 * WORDS
 MAX_WEIGHT = 16
 # Texts that share four fifths of their five-word sequences differ in at most 17 bits, unrelated ones mostly in over 36.
 RADIUS = 17
-# The search cuts the bits into so many blocks, and does so again with the bits in another order.
-BLOCKS, ORDERS = 6, 2
 
 
 def term_hashes(text: Column) -> Column:
@@ -62,16 +60,13 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _masks() -> list[list[int]]:
-    """The bits of each block, for every order."""
-    found = []
-    for order in range(ORDERS):
-        bits = random.Random(order).sample(range(BITS), BITS)
-        found += [bits[k::BLOCKS] for k in range(BLOCKS)]
-    return found
+def _blocks(radius: int) -> list[range]:
+    """The bits of each block: so many blocks that one of them differs in one bit at most."""
+    n = radius // 2 + 1
+    return [range(k, BITS, n) for k in range(n)]
 
 
-def _words(bits: list[int]) -> list[int]:
+def _words(bits: Iterable[int]) -> list[int]:
     """The two longs in which just these bits are set."""
     return [_signed(sum(1 << (bit % 64) for bit in bits if bit // 64 == word)) for word in range(WORDS)]
 
@@ -81,14 +76,15 @@ def count_near(prints: DataFrame, asked: DataFrame, radius: int = RADIUS) -> Dat
 
     The documents themselves are included. One table per block, keyed by the
     block's bits, is searched for the block as it is and with each of its bits
-    flipped. That finds every fingerprint within 11 bits, as one of six blocks
-    then differs in one bit at most, and nearly all within 17. Equal
-    fingerprints are searched and found once, so copies cost one row.
+    flipped. That finds every fingerprint within ``radius`` bits, as one of the
+    blocks then differs in one bit at most. Equal fingerprints are searched and
+    found once, so copies cost one row.
 
     The search always shuffles: Spark judges the rows by what they are made
     from, which is far less, and would send them whole to every executor.
     """
-    masks = [_words(bits) for bits in _masks()]
+    blocks = _blocks(radius)
+    masks = [_words(bits) for bits in blocks]
 
     def key(k: int) -> Column:
         return F.xxhash64(F.lit(k), *(F.col(f"p{w}").bitwiseAND(F.lit(mask).cast("long")) for w, mask in enumerate(masks[k])))
@@ -100,7 +96,7 @@ def count_near(prints: DataFrame, asked: DataFrame, radius: int = RADIUS) -> Dat
     stored = stored.select("n", F.col("p0").alias("o0"), F.col("p1").alias("o1"), F.explode(F.array(*(key(k) for k in range(len(masks))))).alias("key"))
     probes = F.array(*(
         F.struct(F.lit(k).alias("k"), *(F.lit(f).cast("long").alias(f"f{w}") for w, f in enumerate(_words(flip))), *(F.lit(m).cast("long").alias(f"m{w}") for w, m in enumerate(masks[k])))
-        for k, bits in enumerate(_masks())
+        for k, bits in enumerate(blocks)
         for flip in ([], *([bit] for bit in bits))
     ))
     queries = longs(asked.select("print").distinct()).select("p0", "p1", F.explode(probes).alias("q"))

@@ -312,6 +312,21 @@ def test_edited_copies_are_found_by_fingerprint(spark):
     assert all(r["n_near"] == 2 and r["near"] == sorted([rows[i], rows[i ^ 1]]) for i, r in found.items()) and len(found) == 80
 
 
+@pytest.mark.parametrize("radius", [0, 1, 4, 17])
+def test_every_fingerprint_within_the_radius_is_found(spark, radius):
+    rng = random.Random(radius)
+    signed = lambda word: word - 2**64 if word >> 63 else word
+    rows = []
+    for i in range(0, 900, 3):
+        a = rng.getrandbits(128)
+        for j, n in enumerate((0, radius, radius + 1)):
+            b = a ^ sum(1 << bit for bit in rng.sample(range(128), n))
+            rows.append((i + j, [signed(b % 2**64), signed(b >> 64)]))
+    prints = spark.createDataFrame(rows, "doc_id long, print array<long>")
+    found = document_fingerprints.count_near(prints, prints.where("doc_id % 3 = 0"), radius).collect()
+    assert {r["doc_id"]: r["n_near"] for r in found} == {i: 2 for i in range(0, 900, 3)}
+
+
 def test_the_fingerprint_search_is_not_broadcast(spark, capsys):
     near = document_fingerprints.count_near(*[spark.range(50).selectExpr("id AS doc_id", "array(xxhash64(id), id) AS print")] * 2)
     near.collect()
