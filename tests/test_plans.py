@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from platewise.functions.zones import zone_or_utc
 from platewise.operators.analytics import payment_retry_orders
+from platewise.operators.silver import Silver
 from platewise.plans import jobs
-from platewise.sources.exports import SCHEMAS
+from platewise.plans.landing import land_exports, raw_exports
+from platewise.plans.rebuild import stage_orders
+from platewise.sources.exports import SCHEMAS, Exports
 
 
 def plan_text(df) -> str:
@@ -152,3 +155,18 @@ def test_shares_of_nothing_are_null(spark):
 
     rows = spark.createDataFrame([("a", 0), ("b", 0)], "name string, revenue long")
     assert [tuple(r) for r in share_of_total(rows, "name", "revenue").orderBy("name").collect()] == [("a", 0, None, None), ("b", 0, None, None)]
+
+
+def test_landed_orders_are_not_shuffled_again(spark, tiny_dir, tmp_path):
+    exports = Exports(spark, tiny_dir)
+    landed = raw_exports(spark, land_exports(spark, exports, out_path=str(tmp_path / "raw")), exports)
+    for source in ("square", "doordash", "toast"):
+        assert "Exchange" in plan_text(Silver(exports).newest_orders(source))
+        assert "Exchange" not in plan_text(Silver(landed).newest_orders(source))
+
+
+def test_staged_orders_look_up_stored_locations(spark, tiny_dir, tmp_path):
+    exports = Exports(spark, tiny_dir)
+    landed = raw_exports(spark, land_exports(spark, exports, out_path=str(tmp_path / "raw")), exports)
+    text = plan_text(stage_orders(landed, str(tmp_path / "staged")).candidates("toast"))
+    assert "BroadcastHashJoin" in text and "Window" not in text
