@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.plans.catalog_jobs import update_catalog
+from platewise.plans.landing import land_rows
 from platewise.plans.rebuild import rebuild_from_documents, stored_silver
-from platewise.sources.documents import read_catalog_document, read_documents, write_catalog_document
+from platewise.sources.documents import broken_documents, read_catalog_document, read_documents, read_elements, write_catalog_document
 from platewise.sources.exports import Exports
 
 ADDRESS = {"street": "1 Main St", "city": "Reno", "state": "NV", "zip_code": "89501", "country": "US"}
@@ -47,6 +48,22 @@ def test_elements_keep_every_field(spark, documents):
     assert sorted(r["source_entity_id"][-7:-5] for r in found.broken.collect()) == ["04", "05"]
 
 
+def test_elements_are_cut_from_the_text_as_it_stands(spark, tmp_path):
+    element = '{"store_id": "S1",\n "new": [1.50, 1e3, 12345678901234567890.123456789, "\\u00e9 é 😀"]}'
+    (tmp_path / "a.json").write_text('\n{"orders": null,\r\n "stores": [\n' + element + "]}\n", encoding="utf-8")
+    assert [r["data"] for r in read_documents(spark, {"doordash": str(tmp_path)}).rows.collect()] == [element]
+
+
+def test_unreadable_documents_are_landed_with_the_elements(spark, documents, tmp_path):
+    landed = land_rows(spark, read_elements(spark, documents), out_path=str(tmp_path / "raw"))
+    for path in (tmp_path / "doordash").iterdir():
+        path.write_text("")
+    assert {(r["source_entity_id"][-7:-5], r["reason"]) for r in broken_documents(landed).collect()} == {
+        ("04", "not a JSON document of this vendor"), ("05", "not a JSON document of this vendor"),
+    }
+    assert landed.where("entity_type = 'order'").count() == 4
+
+
 def test_mistyped_orders_are_rejected_not_counted_as_zero(spark, documents, tmp_path):
     out = str(tmp_path / "silver")
     accepted = rebuild_from_documents(spark, documents, Exports(spark, str(tmp_path)), out)
