@@ -69,9 +69,8 @@ def publish_months(spark: SparkSession, exports: Exports, path: str) -> list[tup
         contents = _contents(dated)
         changed = [month for month, content in contents.items() if before.get((name, month), ("", ""))[1] != content]
         if changed:
-            dated.where(F.col("month").isin(changed)).repartition("month", F.pmod(F.xxhash64("order_id"), F.lit(8))).write.partitionBy("month").parquet(
-                f"{path}/{name}/version={version}"
-            )
+            rows = dated.where(F.col("month").isin(changed))
+            rows.write.option("compression", "zstd").partitionBy("month").parquet(f"{path}/{name}/version={version}")
         now += [(name, month, version if month in changed else before[name, month][0], content) for month, content in contents.items()]
         written += [(name, month) for month in changed]
     record = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc), now)], MONTHS_SCHEMA)

@@ -56,3 +56,8 @@ def test_report_equals_a_count_by_hand(spark):
         ("A", dt.date(2025, 1, 1), 1, 100, None, "Pie", 2), ("A", dt.date(2025, 2, 1), 1, 150, 50.0, None, None), ("A", dt.date(2025, 4, 1), 1, 10, None, None, None),
         ("B", dt.date(2025, 1, 1), 1, 0, None, None, None), ("B", dt.date(2025, 2, 1), 1, 7, None, "Tea", 4),
     ]
+
+
+def test_months_are_written_without_moving_rows(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr(type(spark.range(1)), "repartition")
+    assert monthly.publish_months(spark, Exports(spark, tiny_dir), str(tmp_path))
